@@ -31,7 +31,8 @@ class Store:
     def exists(self, collection: str) -> bool:
         return self.spark.catalog.tableExists(self.table(collection))
 
-    def append(self, collection: str, df: DataFrame) -> None:
+    def append(self, collection: str, df: DataFrame,
+               partition_by: list[str] | None = None) -> None:
         """Append rows as they are: no key, no de-duplication.
 
         Columns missing from the batch but present in the collection are
@@ -42,9 +43,15 @@ class Store:
             missing = [f for f in current.fields if f.name not in df.columns]
             df = df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})
             df = df.select(*current.fieldNames())
-        df.write.mode("append").format("parquet").saveAsTable(self.table(collection))
+        writer = df.write.mode("append").format("parquet")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(self.table(collection))
 
     def read(self, collection: str) -> DataFrame:
+        """The collection as stored now (file listings cached by the session,
+        possibly by another session of a stream, are refreshed first)."""
+        self.spark.catalog.refreshTable(self.table(collection))
         return self.spark.table(self.table(collection))
 
     def drop(self, collection: str) -> None:

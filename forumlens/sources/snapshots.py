@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forumlens.sources.collections import Store
@@ -29,12 +30,24 @@ def create_snapshot_table(store: Store, name: str, schema: StructType) -> str:
     return store.table(name)
 
 
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within the block, an overwrite replaces only the partitions it writes."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, "static")
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def write_feed_days(store: Store, name: str, df: DataFrame) -> None:
     """Replace every feed-day present in ``df``; leave the others alone."""
     table = store.table(name)
     cols = store.spark.table(table).columns
-    (df.select(*cols).write.option("partitionOverwriteMode", "dynamic")
-       .insertInto(table, overwrite=True))
+    with dynamic_partition_overwrite(df.sparkSession):
+        df.select(*cols).write.insertInto(table, overwrite=True)
 
 
 def replace_feed_day(store: Store, name: str, df: DataFrame, feed: str,
