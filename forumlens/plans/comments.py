@@ -134,7 +134,7 @@ def comment_score_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         "age_bucket").agg(
         F.count(F.lit(1)).alias("n_comments"),
         F.avg("change").alias("mean_change"),
-        F.avg((F.col("change") < 0).cast("double")).alias("share_dropped"))
+        (F.count_if(F.col("change") < 0) / F.count(F.lit(1))).alias("share_dropped"))
 
 
 def duplicate_comment_bodies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -268,8 +268,9 @@ FROM p WHERE from_fetched_at IS NOT NULL AND old_body IS DISTINCT FROM new_body
 COMMENT_SCORE_GROWTH = """
 WITH per AS (
   SELECT comment_id, count(DISTINCT fetched_at) AS nf,
-         arg_min(score, fetched_at) AS first_score, arg_max(score, fetched_at) AS last_score,
-         min(fetched_at) AS first_fetch, arg_min(created, fetched_at) AS created
+         arg_min_null(score, fetched_at) AS first_score,
+         arg_max_null(score, fetched_at) AS last_score,
+         min(fetched_at) AS first_fetch, arg_min_null(created, fetched_at) AS created
   FROM comment_nodes WHERE kind = 'comment' GROUP BY comment_id)
 SELECT least(floor(((epoch(first_fetch) - created) / 3600.0) / 6) * 6, 48)::INT AS age_bucket,
        count(*) AS n_comments, avg(last_score - first_score) AS mean_change,
