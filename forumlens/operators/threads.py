@@ -51,12 +51,16 @@ def resolve_ancestry(spark: SparkSession, nodes: DataFrame, work_dir: str,
         j = a.join(b, F.col("a.up") == F.col("b.comment_id"), "left")
         missing = F.col("b.comment_id").isNull()
         known_path = F.slice(F.col("a.path"), 1, F.size(F.col("a.path")) - 1)
+        path_col = F.when(missing, known_path).otherwise(F.concat(F.col("a.path"), F.col("b.path")))
+        # A node that meets itself on its way up sits on a loop: it can never
+        # reach a top-level comment, so it is settled as unresolved at once.
+        looped = F.array_contains(path_col, F.col("a.comment_id"))
         stepped = j.select(
             "a.comment_id", "a.post_id", "a.parent_id",
             F.when(F.col("b.state") == "open", F.col("b.up")).alias("up"),
-            F.when(missing, known_path)
-             .otherwise(F.concat(F.col("a.path"), F.col("b.path"))).alias("path"),
-            F.when(missing, F.lit("broken")).otherwise(F.col("b.state")).alias("state"))
+            F.when(looped, F.array_remove(F.array_distinct(path_col), F.col("a.comment_id")))
+             .otherwise(path_col).alias("path"),
+            F.when(missing | looped, F.lit("broken")).otherwise(F.col("b.state")).alias("state"))
         settled = recs.where(F.col("state") != "open")
         settled.unionByName(stepped).write.parquet(f"{path}/round_{i}")
         recs = spark.read.parquet(f"{path}/round_{i}")
