@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,10 +42,16 @@ class TrainedClassifiers:
     targets: tuple[str, ...]
     n_train: int
     n_terms: int
+    fitted: PipelineModel | None = None
 
     def load(self) -> PipelineModel:
+        """The pipeline as saved, read back from storage."""
         return PipelineModel.load(self.model_path)
 
+    def model(self) -> PipelineModel:
+        """The fitted pipeline of this run (read back when not in memory)."""
+        return self.fitted if self.fitted is not None else self.load()
+
 
 def _token_stages() -> list:
     tokenizer = SQLTransformer(statement=(
@@ -55,6 +61,17 @@ def _token_stages() -> list:
     return [tokenizer, remover]
 
 
+def vectorizer_for(vocab: DataFrame, vocab_size: int = VOCAB_SIZE):
+    """A count vectorizer holding exactly the terms of ``vocab``.
+
+    It is fitted on the vocabulary table itself (one row per term), so the
+    executors build the term list instead of Python sending it to the JVM term
+    by term. Index order inside the model plays no part in the scores.
+    """
+    return CountVectorizer(inputCol=TERMS, outputCol=FEATURES, vocabSize=vocab_size,
+                           minDF=1.0, minTF=1.0).fit(vocab.select(F.array("term").alias(TERMS)))
+
+
 def labelled_texts(tweets: DataFrame, text_col: str = "tweet", key_col: str = "id",
                    targets: dict[str, str] = TARGETS) -> DataFrame:
     """Non-null texts with their flags and split, text renamed for the pipeline."""
@@ -84,12 +101,10 @@ def train_classifiers(spark: SparkSession, tweets: DataFrame, work_dir: str,
     vocab_path = f"{work_dir}/vocabulary"
     vocabulary(vocab_source, TERMS, vocab_size).write.mode("overwrite").parquet(vocab_path)
     vocab_df = spark.read.parquet(vocab_path)
-    # The capped vocabulary (at most vocab_size terms) is the model's only
-    # driver-side state besides the per-class weights.
-    terms = [r.term for r in vocab_df.orderBy("idx").select("term").collect()]
-    if not terms:
+    n_terms = vocab_df.count()
+    if n_terms == 0:
         raise SingleClassError("the training texts hold no term")
-    vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol=TERMS, outputCol=FEATURES)
+    vectorizer = vectorizer_for(vocab_df, vocab_size)
 
     features_path = f"{work_dir}/features"
     (vectorizer.transform(tokenized)
@@ -113,9 +128,10 @@ def train_classifiers(spark: SparkSession, tweets: DataFrame, work_dir: str,
         models.append(nb.fit(train))
 
     model_path = f"{work_dir}/model"
-    PipelineModel(stages=[*token_stages, vectorizer, *models]).write().overwrite().save(model_path)
+    model = PipelineModel(stages=[*token_stages, vectorizer, *models])
+    model.write().overwrite().save(model_path)
     return TrainedClassifiers(model_path, vocab_path, features_path, tuple(targets),
-                              n_train, len(terms))
+                              n_train, n_terms, model)
 
 
 def score(model: PipelineModel, df: DataFrame, text_col: str, keep: list[str],
@@ -155,7 +171,7 @@ def score_labelled(spark: SparkSession, trained: TrainedClassifiers, tweets: Dat
     texts = labelled_texts(tweets, text_col, key_col, targets)
     if splits:
         texts = texts.where(F.col("split").isin(list(splits)))
-    scored = score(trained.load(), texts, TEXT, [key_col, "split", *targets], tuple(targets))
+    scored = score(trained.model(), texts, TEXT, [key_col, "split", *targets], tuple(targets))
     label = F.coalesce(*[F.when(F.col("target") == t, F.col(t)) for t in targets])
     return scored.withColumn("label", label.cast("int")).drop(*targets)
 

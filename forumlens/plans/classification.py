@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -204,12 +203,12 @@ def reference_random_split_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     tweets = annotated_tweets(spark, data_dir)
     texts = classify.labelled_texts(tweets)
     tokenized = classify.PipelineModel(stages=classify._token_stages()).transform(texts)
-    vocab = features.vocabulary(tokenized, classify.TERMS)
-    terms = [r.term for r in vocab.orderBy("idx").select("term").collect()]
-    cv = CountVectorizerModel.from_vocabulary(terms, inputCol=classify.TERMS,
-                                              outputCol=classify.FEATURES)
-    data = cv.transform(tokenized).select("id", *TARGET_NAMES, classify.FEATURES)
     work = new_work_dir(spark, "random_split")
+    features.vocabulary(tokenized, classify.TERMS).write.parquet(f"{work}/vocabulary")
+    vocab = spark.read.parquet(f"{work}/vocabulary")
+    n_terms = vocab.count()
+    cv = classify.vectorizer_for(vocab)
+    data = cv.transform(tokenized).select("id", *TARGET_NAMES, classify.FEATURES)
     data.write.parquet(f"{work}/features")
     data = spark.read.parquet(f"{work}/features")
     rows = []
@@ -221,6 +220,6 @@ def reference_random_split_f1(spark: SparkSession, data_dir: str) -> DataFrame:
         evaluator = MulticlassClassificationEvaluator(
             predictionCol="prediction", labelCol=t, metricName="f1")
         pred = model.transform(test)
-        rows.append((t, train.count(), test.count(), len(terms), evaluator.evaluate(pred)))
+        rows.append((t, train.count(), test.count(), n_terms, evaluator.evaluate(pred)))
     return spark.createDataFrame(
         rows, "target string, n_train bigint, n_test bigint, n_terms bigint, weighted_f1 double")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.text import tokens, without_stop_words
 from forumlens.operators import landings as L
-from forumlens.operators.sketches import band_keys, jaccard, minhash_signature, misra_gries
+from forumlens.operators.sketches import band_keys, jaccard, minhash_signatures, misra_gries
 from forumlens.session import new_work_dir
 from forumlens.sources.tables import comment_nodes
 
@@ -67,48 +67,55 @@ def approx_top_terms(spark: SparkSession, data_dir: str, support: float = 0.002,
 
 
 def near_duplicate_comments(spark: SparkSession, data_dir: str, threshold: float = 0.8,
-                            bands: int = 20, rows: int = 5, min_words: int = 5) -> DataFrame:
+                            bands: int = 10, rows: int = 5, min_words: int = 5) -> DataFrame:
     """Pairs of comments whose word sets have Jaccard similarity >= ``threshold``.
 
-    Comments with identical word sets are grouped first, so copies are paired
-    by an equi-join on the set and never enter the LSH step. Distinct sets are
-    banded MinHash signatures (``bands`` x ``rows``): two sets at similarity s
-    share a band with probability 1 - (1 - s^rows)^bands, 0.98 at s = 0.8 for
-    the defaults. Every candidate pair is checked with its exact Jaccard, so
-    no pair below the threshold is reported.
+    Comments with identical word sets are grouped first (by a 96-bit hash of
+    the sorted set, checked word for word), so copies are paired by an
+    equi-join and never enter the LSH step. Each distinct set gets banded
+    MinHash signatures (``bands`` x ``rows``): two sets at similarity s share a
+    band with probability 1 - (1 - s^rows)^bands, 0.98 at s = 0.8 and 0.9997
+    at s = 0.95 for the defaults. Only set ids travel through the banding
+    joins; every candidate pair is checked with its exact Jaccard, so no pair
+    below the threshold is reported.
     """
     latest = _latest_bodies(spark, data_dir, ["body"])
     kept = latest.where(F.col("body").isNotNull() & ~F.col("body").isin(GONE))
     sets = kept.select("comment_id", F.array_sort(F.array_distinct(tokens("body"))).alias("words"))
-    sets = sets.where(F.size("words") >= min_words).withColumn(
-        "set_id", F.xxhash64(F.array_join("words", " ")))
+    joined = F.array_join("words", " ")
+    sets = sets.where(F.size("words") >= min_words).select(
+        "comment_id", "words", F.xxhash64(joined).alias("h1"), F.hash(joined).alias("h2"))
     work = new_work_dir(spark, "near_duplicates")
     sets.write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
-
-    members = sets.select("set_id", "words", "comment_id")
-    same = (members.alias("a").join(members.alias("b"),
-                                    (F.col("a.set_id") == F.col("b.set_id"))
-                                    & (F.col("a.words") == F.col("b.words"))
-                                    & (F.col("a.comment_id") < F.col("b.comment_id")))
-            .select(F.col("a.comment_id").alias("comment_a"), F.col("b.comment_id").alias("comment_b"),
-                    F.lit(1.0).alias("jaccard")))
-
-    distinct_sets = sets.select("words").distinct().withColumn(
-        "sid", F.xxhash64(F.array_join("words", " "))).withColumn(
-        "sig", minhash_signature("words", bands * rows))
-    keyed = distinct_sets.select("sid", "words", F.explode(band_keys("sig", bands, rows)).alias("bk"))
-    keyed = keyed.select("sid", "words", "bk.band", "bk.key")
-    cand = (keyed.alias("a").join(keyed.alias("b"),
-                                  (F.col("a.band") == F.col("b.band"))
-                                  & (F.col("a.key") == F.col("b.key"))
-                                  & (F.col("a.words") < F.col("b.words")))
-            .select(F.col("a.words").alias("wa"), F.col("b.words").alias("wb")).distinct())
-    close = cand.withColumn("jaccard", jaccard(F.col("wa"), F.col("wb"))).where(
-        F.col("jaccard") >= threshold)
-    left = members.select(F.col("words").alias("wa"), F.col("comment_id").alias("ca"))
-    right = members.select(F.col("words").alias("wb"), F.col("comment_id").alias("cb"))
-    cross = close.join(left, "wa").join(right, "wb").select(
+    sid = ["h1", "h2"]
+
+    a, b = sets.alias("a"), sets.alias("b")
+    same = a.join(b, (F.col("a.h1") == F.col("b.h1")) & (F.col("a.h2") == F.col("b.h2"))
+                  & (F.col("a.words") == F.col("b.words"))
+                  & (F.col("a.comment_id") < F.col("b.comment_id"))).select(
+        F.col("a.comment_id").alias("comment_a"), F.col("b.comment_id").alias("comment_b"),
+        F.lit(1.0).alias("jaccard"))
+
+    distinct_sets = sets.dropDuplicates(sid).select(*sid, "words")
+    distinct_sets.write.parquet(f"{work}/distinct_sets")
+    distinct_sets = spark.read.parquet(f"{work}/distinct_sets")
+    signatures = minhash_signatures(distinct_sets.withColumn("sid", F.struct(*sid)), "sid",
+                                    "words", bands * rows)
+    keyed = signatures.select("sid", F.explode(band_keys("sig", bands, rows)).alias("bk")).select(
+        "sid", "bk.band", "bk.key")
+    ka, kb = keyed.alias("ka"), keyed.alias("kb")
+    cand = (ka.join(kb, (F.col("ka.band") == F.col("kb.band")) & (F.col("ka.key") == F.col("kb.key"))
+                    & (F.col("ka.sid") < F.col("kb.sid")))
+            .select(F.col("ka.sid").alias("sa"), F.col("kb.sid").alias("sb")).distinct())
+    words_a = distinct_sets.select(F.struct(*sid).alias("sa"), F.col("words").alias("wa"))
+    words_b = distinct_sets.select(F.struct(*sid).alias("sb"), F.col("words").alias("wb"))
+    close = (cand.join(words_a, "sa").join(words_b, "sb")
+             .withColumn("jaccard", jaccard(F.col("wa"), F.col("wb")))
+             .where(F.col("jaccard") >= threshold).select("sa", "sb", "jaccard"))
+    members_a = sets.select(F.struct(*sid).alias("sa"), F.col("comment_id").alias("ca"))
+    members_b = sets.select(F.struct(*sid).alias("sb"), F.col("comment_id").alias("cb"))
+    cross = close.join(members_a, "sa").join(members_b, "sb").select(
         F.least("ca", "cb").alias("comment_a"), F.greatest("ca", "cb").alias("comment_b"),
         "jaccard")
     return same.unionByName(cross)

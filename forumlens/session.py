@@ -14,16 +14,19 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "forumlens", **extra: str) -> SparkSession:
+                  app_name: str = "forumlens", driver_memory: str = "8g",
+                  **extra: str) -> SparkSession:
     """Return a session configured the way the jobs expect.
 
-    Adaptive execution stays on so that Spark coalesces small shuffles,
+    ``driver_memory`` only takes effect when this call starts the JVM (local
+    mode runs every task in the driver). Adaptive execution stays on so that Spark coalesces small shuffles,
     splits skewed join partitions and turns joins whose measured side is small
     into broadcast joins. The session zone is UTC, so instants print as UTC.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
