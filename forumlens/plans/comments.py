@@ -30,7 +30,8 @@ def comments_flatten(spark: SparkSession, data_dir: str, n: int = 25) -> DataFra
 
     Placeholders are dropped; equal bodies of distinct comments all stay.
     """
-    current = L.current_landing(load_listings(spark, data_dir))
+    current = L.current_landing(load_listings(spark, data_dir).select(
+        *KEY, "fetched_at", "landed_at", "id", "listing_pos"))
     top = L.top_of_listing(current, n).select(*KEY, F.col("id").alias("post_id"), "fetched_at")
     picked = _comments(spark, data_dir).join(top, [*KEY, "post_id", "fetched_at"], "left_semi")
     return picked.select(*KEY, "post_id", "comment_id", F.col("body").alias("comment")).distinct()
@@ -50,11 +51,14 @@ def posts_comments_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed-day current landing: posts, scores, comments, gone and placeholders."""
-    listings = load_listings(spark, data_dir)
+    listings = load_listings(spark, data_dir).select(*KEY, "fetched_at", "landed_at", "id",
+                                                     "score")
     posts = L.current_landing(listings).groupBy(*KEY).agg(
         F.count_distinct("id").alias("n_posts"), F.avg("score").alias("mean_score"),
         F.max("score").alias("max_score"))
-    comments = L.current_comments(load_comments(spark, data_dir), listings).groupBy(*KEY).agg(
+    nodes = load_comments(spark, data_dir).select(
+        "comment_id", "post_id", *KEY, "fetched_at", "landed_at", "kind", "body")
+    comments = L.current_comments(nodes, listings).groupBy(*KEY).agg(
         F.count_if(F.col("kind") == "comment").alias("n_comments"),
         F.count_if((F.col("kind") == "comment") & F.col("body").isin(GONE)).alias("n_gone"),
         F.count_if(F.col("kind") == "more").alias("n_placeholders"))

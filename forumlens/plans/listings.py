@@ -15,9 +15,21 @@ from forumlens.sources.tables import listings as load_listings
 TOP_N = 25
 
 
+LANDING = ["feed", "snapshot_date", "fetched_at", "landed_at"]
+
+
+def _current(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """The current landings, projected first so the scan reads only ``cols``.
+
+    Rows equal in feed, id, landed_at and snapshot_date are copies, so
+    de-duplicating the projection equals de-duplicating whole rows.
+    """
+    return L.current_landing(load_listings(spark, data_dir).select(*LANDING, "id", *cols))
+
+
 def top_posts(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """First ``n`` posts of each feed-day's current landing, in listing order."""
-    current = L.current_landing(load_listings(spark, data_dir))
+    current = _current(spark, data_dir, "listing_pos", "score")
     return L.top_of_listing(current, n).select(
         "feed", "snapshot_date", "rank", "id", "listing_pos", "score")
 
@@ -61,7 +73,7 @@ def post_persistence(spark: SparkSession, data_dir: str, n: int = TOP_N) -> Data
 
 def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of each post's rank in a feed's whole listing since the day before."""
-    current = L.current_landing(load_listings(spark, data_dir))
+    current = _current(spark, data_dir, "listing_pos", "score")
     ranks = L.top_of_listing(current, None).select("feed", "snapshot_date", "id", "rank", "score")
     prev = ranks.select("feed", F.date_add("snapshot_date", 1).alias("snapshot_date"), "id",
                         F.col("rank").alias("previous_rank"), F.col("score").alias("prev_score"))
@@ -73,7 +85,7 @@ def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_feed_posts(spark: SparkSession, data_dir: str, front: str = "all") -> DataFrame:
     """Posts listed in the front feed and in another feed on the same day."""
-    current = L.current_landing(load_listings(spark, data_dir)).select(
+    current = _current(spark, data_dir, "listing_pos", "subreddit").select(
         "feed", "snapshot_date", "id", "listing_pos", "subreddit")
     main = current.where(F.col("feed") == front).select(
         "snapshot_date", "id", F.col("listing_pos").alias("rank_all"))
