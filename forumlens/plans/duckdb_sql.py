@@ -432,6 +432,8 @@ FROM comment_nodes
 
 LABELLED_TEXTS_LOAD = "SELECT id, tweet, class FROM annotated_tweets"
 
+CSV_SINK = "SELECT comment_id, post_id, kind, body FROM comment_nodes"
+
 CSV_SCAN = """
 SELECT id, nullif(title, '') AS title, nullif(subreddit, '') AS subreddit, nullif(url, '') AS url,
        nullif(selftext, '') AS selftext, nullif(source_file, '') AS source_file
