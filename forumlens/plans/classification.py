@@ -63,6 +63,23 @@ def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
         "target", "split", F.col("n_rows").cast("bigint").alias("n_rows"), "weighted_f1")
 
 
+def classifier_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Reliability of the predicted probabilities on held-out texts.
+
+    Test texts are binned by the probability of class 1 (bin b holds
+    [b/bins, (b+1)/bins), the last bin includes 1); per target and bin: the
+    number of texts, their mean predicted probability and the observed share
+    of positives. A well-calibrated model has the two close in every bin.
+    """
+    tweets, trained = _train(spark, data_dir)
+    scored = classify.score_labelled(spark, trained, tweets, splits=("test",))
+    b = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    return scored.groupBy("target", b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n_texts"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col("label").cast("double")).alias("positive_rate"))
+
+
 def nb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log priors and term weights of both fitted models, one row per term."""
     _, trained = _train(spark, data_dir)

@@ -849,6 +849,36 @@ SELECT target, rk::INT AS rank, post_id, lp.title, lp.subreddit, n_scored, flagg
 FROM rk LEFT JOIN lp ON lp.id = rk.post_id WHERE rk <= 20
 """
 
+CLASSIFIER_CALIBRATION = f"""
+WITH {naive_bayes_model()},{LABELLED_SCORES},{LABELLED_PREDICTIONS}
+SELECT target, least(floor(probability * 10), 9)::INT AS bin, count(*) AS n_texts,
+       avg(probability) AS mean_probability, avg(label::DOUBLE) AS positive_rate
+FROM lp WHERE split = 'test' GROUP BY ALL
+"""
+
+TREND_TEXTS = """
+ct AS (
+  SELECT comment_id AS key, post_id, body, created FROM comment_nodes
+  WHERE kind = 'comment' AND body IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY comment_id
+                             ORDER BY fetched_at DESC, landed_at DESC, post_id DESC,
+                                      body DESC, created DESC) = 1),
+ct_terms AS (
+  SELECT key, term FROM (SELECT key, unnest(regexp_extract_all(lower(body), '[a-z0-9_]+')) AS term
+                         FROM ct)
+  WHERE term NOT IN """ + STOP_LIST + ")"
+
+FLAGGED_SHARE_TREND = f"""
+WITH {naive_bayes_model()},{TREND_TEXTS},{_scores("ct", "ct_terms")},
+p AS (SELECT id, min(subreddit) AS subreddit FROM listings GROUP BY id)
+SELECT p.subreddit, date_trunc('week', (to_timestamp(ct.created) AT TIME ZONE 'UTC')::DATE)::DATE
+         AS week,
+       pred.target, count(*) AS n_scored, count(*) FILTER (WHERE pred.prediction = 1) AS n_flagged,
+       count(*) FILTER (WHERE pred.prediction = 1) / count(*) AS flagged_share
+FROM pred JOIN ct USING (key) LEFT JOIN p ON p.id = ct.post_id
+GROUP BY ALL
+"""
+
 STREAM_TEXTS = """
 ct AS (
   SELECT comment_id || chr(1) || CAST(epoch_us(fetched_at) AS VARCHAR) AS key, comment_id,
@@ -883,5 +913,6 @@ ALL = {
     if name.isupper() and isinstance(value, str) and name not in {
         "STOP_LIST", "TOKENS", "PACIFIC", "GONE", "BUCKET", "CURRENT_LANDING", "LATEST_COMMENT",
         "FILE_NAME_PATTERN", "FEED_DAY_ALL", "THREAD_NODES", "THREAD_WALK", "LABELLED_SCORES",
-        "LABELLED_PREDICTIONS", "COMMENT_TEXTS", "COMMENT_SCORES", "STREAM_TEXTS", "STREAM_SCORES"}
+        "LABELLED_PREDICTIONS", "COMMENT_TEXTS", "COMMENT_SCORES", "STREAM_TEXTS", "STREAM_SCORES",
+        "TREND_TEXTS"}
 }

@@ -70,3 +70,31 @@ def flagged_posts_top(spark: SparkSession, data_dir: str, top: int = 20,
     best = ranked.where(F.col("rank") <= top)
     return best.join(posts.withColumnRenamed("id", "post_id"), "post_id", "left").select(
         "target", "rank", "post_id", "title", "subreddit", "n_scored", "flagged_share")
+
+
+def _monday(day: F.Column) -> F.Column:
+    return F.date_sub(day, ((F.dayofweek(day) + 5) % 7).cast("int"))
+
+
+def flagged_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly share of comments each classifier flags, per community.
+
+    Each comment is scored once (its latest text) and counted in the UTC week
+    (starting Monday) of its creation, under the community of its post (null
+    when the post was never listed). Shows whether moderation load is rising.
+    """
+    trained = train_and_save(spark, data_dir)
+    model = PipelineModel.load(trained.model_path)
+    rows = comment_nodes(spark, data_dir).where(
+        (F.col("kind") == "comment") & F.col("body").isNotNull())
+    texts = L.latest_by(rows, ["comment_id"], [F.col("fetched_at"), F.col("landed_at")],
+                        ["post_id", "body", "created"])
+    scored = classify.score(model, texts, "body", ["comment_id", "post_id", "created"])
+    posts = listings(spark, data_dir).groupBy("id").agg(F.min("subreddit").alias("subreddit"))
+    created_day = F.to_date(F.convert_timezone(
+        None, F.lit("UTC"), F.timestamp_seconds("created").cast("timestamp_ntz")))
+    out = (scored.join(posts, scored.post_id == posts.id, "left")
+           .groupBy("subreddit", _monday(created_day).alias("week"), "target")
+           .agg(F.count(F.lit(1)).alias("n_scored"),
+                F.count_if(F.col("prediction") == 1).alias("n_flagged")))
+    return out.withColumn("flagged_share", F.col("n_flagged") / F.col("n_scored"))
