@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Target folders this process has written; only these may be replaced.
+_WRITTEN: set[str] = set()
+
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Read header CSV as nullable strings, with no type inference.
@@ -17,12 +20,17 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write header CSV with no index column, replacing the target folder.
+    """Write header CSV with no index column.
 
-    Quotes inside fields are doubled and surrounding spaces are kept as they
-    are (Spark's writer trims them by default).
+    Writing again to a folder this run wrote replaces it, so a rerun leaves
+    exactly one copy; any other existing folder is refused rather than
+    overwritten. Quotes inside fields are doubled and surrounding spaces are
+    kept as they are (Spark's writer trims them by default).
     """
-    (df.write.mode("overwrite").option("header", True)
+    key = path.rstrip("/")
+    mode = "overwrite" if key in _WRITTEN else "errorifexists"
+    _WRITTEN.add(key)
+    (df.write.mode(mode).option("header", True)
        .option("quote", '"').option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))

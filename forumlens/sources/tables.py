@@ -29,6 +29,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     df = reader.parquet(table_path(data_dir, name))
     if spread:
         cores = spark.sparkContext.defaultParallelism
+        # Counting scan partitions plans the scan; it runs no job.
         if df.rdd.getNumPartitions() < cores:
             df = df.repartition(cores)
     return df
