@@ -20,15 +20,19 @@ def add_new_files(store: Store, collection: str):
     Exact repeats collapse, and a file the collection already holds adds
     nothing, so replaying a micro-batch after a failure is harmless. The set of
     loaded files is read from the collection itself, so rows and bookkeeping
-    are written in one step.
+    are written in one step. A landed file belongs to one snapshot day and the
+    collection is partitioned by that day, so the check reads only the days
+    the micro-batch touches.
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = L.exact_distinct(df)
         if store.exists(collection):
-            loaded = store.read(collection).select(*FILE_KEY).distinct()
+            days = rows.select("snapshot_date").distinct()
+            loaded = (store.read(collection).join(days, "snapshot_date", "left_semi")
+                      .select(*FILE_KEY).distinct())
             rows = rows.join(loaded, FILE_KEY, "left_anti")
-        store.append(collection, rows)
+        store.append(collection, rows, partition_by=["snapshot_date"])
 
     return batch
 
