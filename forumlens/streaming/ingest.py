@@ -38,16 +38,16 @@ def add_new_files(store: Store, collection: str):
 
 
 def incremental_collection_load(store: Store, posts_folder: str, comments_folder: str,
-                                checkpoint_dir: str) -> DataFrame:
+                                checkpoint_dir: str, fmt: str = "parquet") -> DataFrame:
     """Add newly landed post and comment files to their collections, once each.
 
     Call again after more files land, or after a stop: it resumes from the
-    checkpoints. Returns the stored rows per collection and snapshot day.
+    checkpoints. Landed files are Parquet or header CSV (``fmt``). Returns the stored rows per collection and snapshot day.
     """
     spark = store.spark
-    run_available(landed_stream(spark, posts_folder, schemas.LISTINGS),
+    run_available(landed_stream(spark, posts_folder, schemas.LISTINGS, fmt=fmt),
                   add_new_files(store, "posts"), f"{checkpoint_dir}/posts")
-    run_available(landed_stream(spark, comments_folder, schemas.COMMENT_NODES),
+    run_available(landed_stream(spark, comments_folder, schemas.COMMENT_NODES, fmt=fmt),
                   add_new_files(store, "comments"), f"{checkpoint_dir}/comments")
     parts = [store.read(name).groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("n_rows"))
              .select(F.lit(name).alias("collection"), "snapshot_date", "n_rows")

@@ -9,11 +9,21 @@ from pyspark.sql.types import StructType
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: StructType,
-                  max_files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files of ``folder`` as a stream, oldest file first."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder))
+                  max_files_per_trigger: int = 1, fmt: str = "parquet") -> DataFrame:
+    """Files landing in ``folder`` as a stream, oldest file first.
+
+    ``fmt`` is ``"parquet"`` or ``"csv"``; CSV files have a header and may hold
+    quoted line breaks and doubled quotes, and are parsed to the declared
+    schema (a value that does not parse becomes null).
+    """
+    reader = (spark.readStream.schema(schema)
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    if fmt == "csv":
+        reader = (reader.option("header", True).option("multiLine", True)
+                  .option("quote", '"').option("escape", '"'))
+    elif fmt != "parquet":
+        raise ValueError("fmt must be 'parquet' or 'csv'")
+    return reader.format(fmt).load(folder)
 
 
 def run_available(stream: DataFrame, batch: Callable[[DataFrame, int], None],

@@ -59,3 +59,22 @@ def test_late_older_landing_never_replaces_a_newer_one(spark, sf0001):
     kept = table.where((F.col("feed") == feed) & (F.col("snapshot_date") == day))
     expected = newer.distinct().select(*kept.columns)
     assert kept.exceptAll(expected).count() == 0 and expected.exceptAll(kept).count() == 0
+
+
+def test_incremental_load_reads_landed_csv(spark, sf0001):
+    work = new_work_dir(spark, "stream_csv")
+    store = Store(spark, f"{work}/db")
+    posts = listings(spark, sf0001, spread=False)
+    comments = comment_nodes(spark, sf0001, spread=False)
+    for df, folder in ((posts, f"{work}/posts"), (comments, f"{work}/comments")):
+        (df.coalesce(1).write.mode("append").option("header", True).option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .csv(folder))
+    out = ingest.incremental_collection_load(store, f"{work}/posts", f"{work}/comments",
+                                             f"{work}/checkpoints", fmt="csv")
+    got = {(r.collection, r.snapshot_date): r.n_rows for r in out.collect()}
+    for name, df in (("posts", posts), ("comments", comments)):
+        for r in df.distinct().groupBy("snapshot_date").count().collect():
+            assert got[(name, r.snapshot_date)] == r["count"]
+    ids = store.read("comments").select("comment_id", "body").where(F.col("body").contains("\n"))
+    assert ids.count() == comments.distinct().where(F.col("body").contains("\n")).count()
