@@ -31,8 +31,12 @@ def resolve_ancestry(spark: SparkSession, nodes: DataFrame, work_dir: str,
     """Add ``ancestors`` (parent first, known nodes only), ``depth`` and ``root_id``.
 
     ``depth`` is 1 for a node without parent. A node whose chain reaches an
-    unknown parent (or loops) gets null depth and root; its ``ancestors`` still
-    lists the known nodes above it.
+    unknown parent or runs into a loop gets null depth and root; its
+    ``ancestors`` still lists the known nodes above it (each once).
+
+    Each round writes only the nodes it advanced, partitioned by state, so a
+    settled node is written once; the lookup side of a round is every settled
+    part so far plus the open nodes.
     """
     recs = nodes.select(
         "comment_id", "post_id", "parent_id",
@@ -41,13 +45,18 @@ def resolve_ancestry(spark: SparkSession, nodes: DataFrame, work_dir: str,
          .otherwise(F.array("parent_id")).alias("path"),
         F.when(F.col("parent_id").isNull(), F.lit("done")).otherwise(F.lit("open")).alias("state"))
     path = f"{work_dir}/ancestry"
-    recs.write.parquet(f"{path}/round_0")
-    recs = spark.read.parquet(f"{path}/round_0")
+
+    def write_round(df: DataFrame, i: int):
+        df.write.partitionBy("state").parquet(f"{path}/round_{i}")
+        part = spark.read.schema(recs.schema).parquet(f"{path}/round_{i}")
+        return part.where(F.col("state") != "open"), part.where(F.col("state") == "open")
+
+    settled, current = write_round(recs, 0)
     for i in range(1, max_rounds + 1):
-        if recs.where(F.col("state") == "open").isEmpty():
+        if current.isEmpty():
             break
-        a = recs.where(F.col("state") == "open").alias("a")
-        b = recs.select("comment_id", "up", "path", "state").alias("b")
+        a = current.alias("a")
+        b = settled.unionByName(current).select("comment_id", "up", "path", "state").alias("b")
         j = a.join(b, F.col("a.up") == F.col("b.comment_id"), "left")
         missing = F.col("b.comment_id").isNull()
         known_path = F.slice(F.col("a.path"), 1, F.size(F.col("a.path")) - 1)
@@ -61,9 +70,9 @@ def resolve_ancestry(spark: SparkSession, nodes: DataFrame, work_dir: str,
             F.when(looped, F.array_remove(F.array_distinct(path_col), F.col("a.comment_id")))
              .otherwise(path_col).alias("path"),
             F.when(missing | looped, F.lit("broken")).otherwise(F.col("b.state")).alias("state"))
-        settled = recs.where(F.col("state") != "open")
-        settled.unionByName(stepped).write.parquet(f"{path}/round_{i}")
-        recs = spark.read.parquet(f"{path}/round_{i}")
+        new_settled, current = write_round(stepped, i)
+        settled = settled.unionByName(new_settled)
+    recs = settled.unionByName(current.withColumn("state", F.lit("broken")))
     done = F.col("state") == "done"
     return recs.select(
         "comment_id", "post_id", "parent_id", F.col("path").alias("ancestors"),
