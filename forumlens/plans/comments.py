@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumlens.functions.text import tokens, without_stop_words
-from forumlens.functions.timefmt import instant, utc_offset_minutes, wall_clock_ntz, wall_clock_text
+from forumlens.functions.timefmt import (instant, utc_offset_minutes, wall_clock_ntz,
+                                         wall_clock_text, week_start)
 from forumlens.operators import landings as L
 from forumlens.sources.tables import comment_nodes as load_comments
 from forumlens.sources.tables import listings as load_listings
@@ -83,16 +84,12 @@ def community_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("mean_comments", F.col("n_comments") / F.col("n_posts"))
 
 
-def _monday(day: F.Column) -> F.Column:
-    return F.date_sub(day, ((F.dayofweek(day) + 5) % 7).cast("int"))
-
-
 def deleted_comment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of comments gone (deleted or removed) per community and week."""
     latest = _latest_comment(spark, data_dir, ["post_id", "body", "snapshot_date"])
     posts = load_listings(spark, data_dir).groupBy("id").agg(F.min("subreddit").alias("subreddit"))
     joined = latest.join(posts, latest.post_id == posts.id, "left")
-    out = joined.groupBy("subreddit", _monday(F.col("snapshot_date")).alias("week")).agg(
+    out = joined.groupBy("subreddit", week_start(F.col("snapshot_date")).alias("week")).agg(
         F.count(F.lit(1)).alias("n_comments"),
         F.count_if(F.col("body") == "[deleted]").alias("n_deleted"),
         F.count_if(F.col("body") == "[removed]").alias("n_removed"))

@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumlens.functions.timefmt import instant, utc_date, week_start
 from forumlens.operators import classify
 from forumlens.operators import landings as L
 from forumlens.session import new_work_dir
@@ -72,10 +73,6 @@ def flagged_posts_top(spark: SparkSession, data_dir: str, top: int = 20,
         "target", "rank", "post_id", "title", "subreddit", "n_scored", "flagged_share")
 
 
-def _monday(day: F.Column) -> F.Column:
-    return F.date_sub(day, ((F.dayofweek(day) + 5) % 7).cast("int"))
-
-
 def flagged_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly share of comments each classifier flags, per community.
 
@@ -91,10 +88,9 @@ def flagged_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
                         ["post_id", "body", "created"])
     scored = classify.score(model, texts, "body", ["comment_id", "post_id", "created"])
     posts = listings(spark, data_dir).groupBy("id").agg(F.min("subreddit").alias("subreddit"))
-    created_day = F.to_date(F.convert_timezone(
-        None, F.lit("UTC"), F.timestamp_seconds("created").cast("timestamp_ntz")))
+    created_day = utc_date(instant("created"))
     out = (scored.join(posts, scored.post_id == posts.id, "left")
-           .groupBy("subreddit", _monday(created_day).alias("week"), "target")
+           .groupBy("subreddit", week_start(created_day).alias("week"), "target")
            .agg(F.count(F.lit(1)).alias("n_scored"),
                 F.count_if(F.col("prediction") == 1).alias("n_flagged")))
     return out.withColumn("flagged_share", F.col("n_flagged") / F.col("n_scored"))
