@@ -221,3 +221,47 @@ def test_misra_gries_bound_on_a_hot_key(spark):
             est[r.term] += r["count"]
     assert total == len(words)
     assert 3000 - total / 101 <= est["hot"] <= 3000
+
+
+def test_length_quantiles_within_rank_error(spark, sf001):
+    rows = comment_nodes(spark, sf001).where(F.col("kind") == "comment").collect()
+    latest = {}
+    for r in rows:
+        key = (r.fetched_at, r.landed_at)
+        if r.comment_id not in latest or key > latest[r.comment_id][0]:
+            latest[r.comment_id] = (key, r.feed, r.body)
+    lengths = {}
+    for _, feed, body in latest.values():
+        if body is not None:
+            lengths.setdefault(feed, []).append(len(body))
+    for r in sketches.approx_length_quantiles(spark, sf001).collect():
+        values = sorted(lengths[r.feed])
+        n = len(values)
+        assert r.n_comments == n
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_random_split_evaluation_reports_both_targets(spark, sf001):
+    from forumlens.plans.classification import reference_random_split_f1
+    rows = {r.target: r for r in reference_random_split_f1(spark, sf001).collect()}
+    assert set(rows) == {"hate_speech", "offensive_language"}
+    n_texts = annotated_tweets(spark, sf001).where(F.col("tweet").isNotNull()).count()
+    for r in rows.values():
+        assert 0.0 <= r.weighted_f1 <= 1.0
+        assert r.n_train + r.n_test < n_texts
+        assert 0.55 * n_texts < r.n_train < 0.75 * n_texts
+
+
+def test_document_scan_keeps_a_key_that_is_always_null(spark):
+    from forumlens.sources.collections import scan_documents
+    path = f"{new_work_dir(spark, 'docs_null')}/docs"
+    # Made-up documents for the test; the key "moderated" is null in every one.
+    docs = ['{"id": "a1", "title": "x", "moderated": null}',
+            '{"id": "b2", "title": null, "moderated": null}']
+    spark.createDataFrame([(d,) for d in docs], "value string").write.text(path)
+    out = scan_documents(spark, path)
+    assert set(out.columns) == {"id", "title", "moderated"}
+    assert dict(out.dtypes)["moderated"] == "string"
+    assert sorted((r.id, r.title) for r in out.collect()) == [("a1", "x"), ("b2", None)]
