@@ -99,7 +99,8 @@ def train_classifiers(spark: SparkSession, tweets: DataFrame, work_dir: str,
 
     vocab_source = tokenized if vocab_scope == "all" else tokenized.where(F.col("split") == "train")
     vocab_path = f"{work_dir}/vocabulary"
-    vocabulary(vocab_source, TERMS, vocab_size).write.mode("overwrite").parquet(vocab_path)
+    vocabulary(vocab_source, TERMS, vocab_size, work_dir).write.mode("overwrite").parquet(
+        vocab_path)
     vocab_df = spark.read.parquet(vocab_path)
     n_terms = vocab_df.count()
     if n_terms == 0:

@@ -31,13 +31,36 @@ def term_counts(df: DataFrame, terms_col: str = "terms") -> DataFrame:
         F.count(F.lit(1)).alias("n"))
 
 
-def vocabulary(df: DataFrame, terms_col: str = "terms", size: int = VOCAB_SIZE) -> DataFrame:
+def count_cutoff(counts: DataFrame, size: int) -> int:
+    """The term count of the ``size``-th most frequent term (1 if there are fewer).
+
+    Found from the histogram of counts (one row per distinct count value, far
+    fewer than terms) with a running sum from the top; only that one number
+    reaches the driver.
+    """
+    hist = counts.groupBy("n").agg(F.count(F.lit(1)).alias("terms"))
+    running = F.sum("terms").over(Window.orderBy(F.desc("n")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    cut = hist.withColumn("covered", running).where(F.col("covered") >= size).agg(
+        F.max("n")).first()[0]
+    return int(cut) if cut is not None else 1
+
+
+def vocabulary(df: DataFrame, terms_col: str = "terms", size: int = VOCAB_SIZE,
+               work_dir: str | None = None) -> DataFrame:
     """Top ``size`` terms by count, ties by term; ``idx`` is the 0-based rank.
 
-    ``orderBy().limit()`` plans as a top-k: each task keeps at most ``size``
-    rows, so only the capped vocabulary ever meets in one place.
+    Terms below the count of the ``size``-th term can never be kept, so they
+    are dropped before the top-k, whose single merge task then receives at
+    most the terms at or above that count. With ``work_dir`` the term counts
+    are written once and read by both steps.
     """
-    top = term_counts(df, terms_col).orderBy(F.desc("n"), F.asc("term")).limit(size)
+    counts = term_counts(df, terms_col)
+    if work_dir is not None:
+        counts.write.parquet(f"{work_dir}/term_counts")
+        counts = df.sparkSession.read.parquet(f"{work_dir}/term_counts")
+    cut = count_cutoff(counts, size)
+    top = counts.where(F.col("n") >= cut).orderBy(F.desc("n"), F.asc("term")).limit(size)
     order = Window.orderBy(F.desc("n"), F.asc("term"))
     return top.select("term", (F.row_number().over(order) - 1).cast("int").alias("idx"), "n")
 

@@ -135,3 +135,16 @@ def test_split_bucket_matches_md5_rule(spark):
     got = [r.b for r in spark.createDataFrame([(i,) for i in ids], "id long")
            .select(split_bucket("id").alias("b")).collect()]
     assert got == [int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16) % 100 for i in ids]
+
+
+@pytest.mark.parametrize("size,expected", [
+    (1, ["a"]), (3, ["a", "b", "c"]), (5, ["a", "b", "c", "d", "e"]),
+    (7, ["a", "b", "c", "d", "e", "f", "g"]), (20, ["a", "b", "c", "d", "e", "f", "g", "h"]),
+])
+def test_vocabulary_cut_breaks_ties_by_term(spark, size, expected):
+    from forumlens.operators.features import vocabulary
+    # Counts a:5, b..e:3, f..h:1, so some cuts fall inside a tie group.
+    df = spark.createDataFrame([(["a"] * 5 + ["e", "d", "c", "b"] * 3 + ["h", "g", "f"],)],
+                               "terms array<string>")
+    got = [(r.term, r.idx) for r in vocabulary(df, "terms", size).orderBy("idx").collect()]
+    assert got == [(t, i) for i, t in enumerate(expected)]
