@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens import schemas
+from forumlens.functions.timefmt import utc_date
 from forumlens.sources.collections import Store
 from forumlens.streaming.runner import landed_stream, run_available
 
@@ -20,19 +21,21 @@ def hour_start(epoch_seconds: str) -> F.Column:
 def record_new_comments(store: Store, table: str):
     """foreachBatch sink: remember each (feed, comment_id) once, with its hour.
 
-    The seen table is partitioned by hour, and a micro-batch only reads the
-    hours it touches, so refetches, repeats and late rows never count twice.
+    A comment's creation hour never changes, so the seen table is partitioned
+    by the UTC day of that hour and a micro-batch only reads the days it
+    touches; refetches, repeats and late rows never count twice.
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = (df.where((F.col("kind") == "comment") & F.col("created").isNotNull())
                   .select("feed", "comment_id", "post_id", hour_start("created").alias("hour_start"))
-                  .dropDuplicates(SEEN_KEY))
+                  .dropDuplicates(SEEN_KEY)
+                  .withColumn("created_day", utc_date(F.col("hour_start"))))
         if store.exists(table):
-            hours = rows.select("hour_start").distinct()
-            seen = store.read(table).join(hours, "hour_start", "left_semi").select(*SEEN_KEY)
+            days = rows.select("created_day").distinct()
+            seen = store.read(table).join(days, "created_day", "left_semi").select(*SEEN_KEY)
             rows = rows.join(seen, SEEN_KEY, "left_anti")
-        store.append(table, rows)
+        store.append(table, rows, partition_by=["created_day"])
 
     return batch
 
