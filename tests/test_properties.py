@@ -265,3 +265,19 @@ def test_document_scan_keeps_a_key_that_is_always_null(spark):
     assert set(out.columns) == {"id", "title", "moderated"}
     assert dict(out.dtypes)["moderated"] == "string"
     assert sorted((r.id, r.title) for r in out.collect()) == [("a1", "x"), ("b2", None)]
+
+
+def test_bucketed_state_merges_without_shuffling_the_state(spark, sf001, capsys):
+    store = Store(spark, new_work_dir(spark, "state_merge"))
+    rows = listings(spark, sf001)
+    early = F.col("snapshot_date") < F.lit(dt.date(2023, 9, 20))
+    v1 = state.upsert(store, "posts", 1, state.merge_post_state(None, rows.where(early)), "id")
+    merged = state.merge_post_state(v1, rows.where(~early))
+    capsys.readouterr()
+    merged.explain()
+    text = capsys.readouterr().out
+    scan = [line for line in text.splitlines() if "posts_v1" in line][0]
+    assert "Bucketed: true" in scan
+    v2 = state.upsert(store, "posts", 2, merged, "id")
+    one = state.post_state_view(state.merge_post_state(None, rows))
+    assert _rows(state.post_state_view(v2)) == _rows(one)
