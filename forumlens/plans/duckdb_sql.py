@@ -879,6 +879,29 @@ FROM pred JOIN ct USING (key) LEFT JOIN p ON p.id = ct.post_id
 GROUP BY ALL
 """
 
+PROPAGATION_TEXTS = """
+ct AS (
+  SELECT comment_id AS key, post_id, parent_id, body FROM comment_nodes
+  WHERE kind = 'comment' AND body IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY comment_id
+                             ORDER BY fetched_at DESC, landed_at DESC, post_id DESC,
+                                      parent_id DESC, body DESC) = 1),
+ct_terms AS (
+  SELECT key, term FROM (SELECT key, unnest(regexp_extract_all(lower(body), '[a-z0-9_]+')) AS term
+                         FROM ct)
+  WHERE term NOT IN """ + STOP_LIST + ")"
+
+FLAG_PROPAGATION = f"""
+WITH {naive_bayes_model()},{PROPAGATION_TEXTS},{_scores("ct", "ct_terms")},
+sc AS (SELECT p.key AS comment_id, ct.parent_id, p.target, p.prediction
+       FROM pred p JOIN ct USING (key))
+SELECT r.target, par.prediction AS parent_flagged, count(*) AS n_replies,
+       count(*) FILTER (WHERE r.prediction = 1) AS n_flagged,
+       count(*) FILTER (WHERE r.prediction = 1) / count(*) AS flagged_share
+FROM sc r JOIN sc par ON par.comment_id = r.parent_id AND par.target = r.target
+GROUP BY ALL
+"""
+
 STREAM_TEXTS = """
 ct AS (
   SELECT comment_id || chr(1) || CAST(epoch_us(fetched_at) AS VARCHAR) AS key, comment_id,
@@ -914,5 +937,5 @@ ALL = {
         "STOP_LIST", "TOKENS", "PACIFIC", "GONE", "BUCKET", "CURRENT_LANDING", "LATEST_COMMENT",
         "FILE_NAME_PATTERN", "FEED_DAY_ALL", "THREAD_NODES", "THREAD_WALK", "LABELLED_SCORES",
         "LABELLED_PREDICTIONS", "COMMENT_TEXTS", "COMMENT_SCORES", "STREAM_TEXTS", "STREAM_SCORES",
-        "TREND_TEXTS"}
+        "TREND_TEXTS", "PROPAGATION_TEXTS"}
 }

@@ -94,3 +94,28 @@ def flagged_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("n_scored"),
                 F.count_if(F.col("prediction") == 1).alias("n_flagged")))
     return out.withColumn("flagged_share", F.col("n_flagged") / F.col("n_scored"))
+
+
+def flag_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Are replies to a flagged comment flagged more often than other replies?
+
+    Every comment is scored once on its latest text, and linked to its parent
+    by the parent_id of its latest version. Per target, over replies whose
+    parent was scored too: how many answer a flagged or an unflagged parent,
+    and the share of each group that is flagged itself.
+    """
+    trained = train_and_save(spark, data_dir)
+    model = PipelineModel.load(trained.model_path)
+    rows = comment_nodes(spark, data_dir).where(
+        (F.col("kind") == "comment") & F.col("body").isNotNull())
+    texts = L.latest_by(rows, ["comment_id"], [F.col("fetched_at"), F.col("landed_at")],
+                        ["post_id", "parent_id", "body"])
+    scored = classify.score(model, texts, "body", ["comment_id", "parent_id"]).select(
+        "comment_id", "parent_id", "target", "prediction")
+    parents = scored.select(F.col("comment_id").alias("parent_id"), "target",
+                            F.col("prediction").alias("parent_flag"))
+    pairs = scored.where(F.col("parent_id").isNotNull()).join(parents, ["parent_id", "target"])
+    return pairs.groupBy("target", F.col("parent_flag").alias("parent_flagged")).agg(
+        F.count(F.lit(1)).alias("n_replies"),
+        F.count_if(F.col("prediction") == 1).alias("n_flagged"),
+    ).withColumn("flagged_share", F.col("n_flagged") / F.col("n_replies"))
