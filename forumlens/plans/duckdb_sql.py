@@ -902,6 +902,23 @@ FROM sc r JOIN sc par ON par.comment_id = r.parent_id AND par.target = r.target
 GROUP BY ALL
 """
 
+HEATED_REPLY_CHAINS = f"""
+{THREAD_WALK},
+deep AS (SELECT post_id, comment_id, depth FROM tree WHERE depth IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY depth DESC, comment_id) = 1),
+chain(post_id, chain_length, comment_id) AS (
+  SELECT post_id, depth, comment_id FROM deep
+  UNION ALL
+  SELECT c.post_id, c.chain_length, n.parent_id FROM chain c JOIN nodes n
+    ON n.comment_id = c.comment_id WHERE n.parent_id IS NOT NULL),
+{naive_bayes_model()},{COMMENT_TEXTS},{_scores("ct", "ct_terms")}
+SELECT c.post_id, p.target, max(c.chain_length)::INT AS chain_length, count(*) AS n_scored,
+       count(*) FILTER (WHERE p.prediction = 1) AS n_flagged,
+       count(*) FILTER (WHERE p.prediction = 1) / count(*) AS flagged_share
+FROM chain c JOIN pred p ON p.key = c.comment_id
+GROUP BY c.post_id, p.target
+"""
+
 STREAM_TEXTS = """
 ct AS (
   SELECT comment_id || chr(1) || CAST(epoch_us(fetched_at) AS VARCHAR) AS key, comment_id,

@@ -119,3 +119,35 @@ def flag_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_replies"),
         F.count_if(F.col("prediction") == 1).alias("n_flagged"),
     ).withColumn("flagged_share", F.col("n_flagged") / F.col("n_replies"))
+
+
+def heated_reply_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deepest reply chain of each thread, with its flagged share per classifier.
+
+    Reply links come from each comment's latest version; the chain runs from
+    the thread's deepest resolved comment (ties: smallest comment_id) up to its
+    top-level comment. Every comment on it is scored once on its latest text
+    (comments without text are not scored). One row per post and target:
+    chain_length, n_scored, n_flagged and flagged_share.
+    """
+    from forumlens.operators.threads import resolve_ancestry, thread_nodes
+
+    nodes = comment_nodes(spark, data_dir)
+    tree = resolve_ancestry(spark, thread_nodes(nodes), new_work_dir(spark, "chains"))
+    resolved = tree.where(F.col("depth").isNotNull())
+    pick = resolved.groupBy("post_id").agg(F.min(F.struct(
+        (-F.col("depth")).alias("neg_depth"), F.col("comment_id"), F.col("ancestors"))).alias("c"))
+    chain = pick.select("post_id", (-F.col("c.neg_depth")).alias("chain_length"),
+                        F.explode(F.concat(F.array("c.comment_id"), F.col("c.ancestors")))
+                        .alias("comment_id"))
+    trained = train_and_save(spark, data_dir)
+    model = PipelineModel.load(trained.model_path)
+    texts = latest_comment_texts(nodes).select("comment_id", "body")
+    scored = classify.score(model, texts.join(chain.select("comment_id"), "comment_id",
+                                              "left_semi"), "body", ["comment_id"])
+    out = chain.join(scored.select("comment_id", "target", "prediction"), "comment_id")
+    return out.groupBy("post_id", "target").agg(
+        F.max("chain_length").cast("int").alias("chain_length"),
+        F.count(F.lit(1)).alias("n_scored"),
+        F.count_if(F.col("prediction") == 1).alias("n_flagged"),
+    ).withColumn("flagged_share", F.col("n_flagged") / F.col("n_scored"))
