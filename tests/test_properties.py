@@ -281,3 +281,14 @@ def test_bucketed_state_merges_without_shuffling_the_state(spark, sf001, capsys)
     v2 = state.upsert(store, "posts", 2, merged, "id")
     one = state.post_state_view(state.merge_post_state(None, rows))
     assert _rows(state.post_state_view(v2)) == _rows(one)
+
+
+@pytest.mark.parametrize("job", ["snapshot_scan", "daily_snapshot_ingest"])
+def test_missing_feed_day_is_an_error(spark, sf0001, job):
+    from forumlens.plans import collections as jobs
+    with pytest.raises(jobs.MissingFeedDay):
+        getattr(jobs, job)(spark, sf0001, feed="no_such_feed", day=dt.date(2023, 1, 1))
+    rows = listings(spark, sf0001)
+    feed, day = rows.select("feed", "snapshot_date").first()
+    with pytest.raises(jobs.MissingFeedDay):
+        getattr(jobs, job)(spark, sf0001, feed=feed, day=day - dt.timedelta(days=400))
