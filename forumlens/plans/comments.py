@@ -51,17 +51,23 @@ def posts_comments_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed-day current landing: posts, scores, comments, gone and placeholders."""
+    """Per feed-day current landing: posts, scores, comments, gone and placeholders.
+
+    Distinct comment rows are told apart by fingerprint, so their text never
+    shuffles.
+    """
     listings = load_listings(spark, data_dir).select(*KEY, "fetched_at", "landed_at", "id",
                                                      "score")
     posts = L.current_landing(listings).groupBy(*KEY).agg(
         F.count_distinct("id").alias("n_posts"), F.avg("score").alias("mean_score"),
         F.max("score").alias("max_score"))
-    nodes = load_comments(spark, data_dir).select(
-        "comment_id", "post_id", *KEY, "fetched_at", "landed_at", "kind", "body")
+    raw = load_comments(spark, data_dir)
+    nodes = raw.select(*KEY, "fetched_at", "kind",
+                       F.coalesce(F.col("body").isin(GONE), F.lit(False)).alias("gone"),
+                       L.row_fingerprint(raw).alias("fp"))
     comments = L.current_comments(nodes, listings).groupBy(*KEY).agg(
         F.count_if(F.col("kind") == "comment").alias("n_comments"),
-        F.count_if((F.col("kind") == "comment") & F.col("body").isin(GONE)).alias("n_gone"),
+        F.count_if((F.col("kind") == "comment") & F.col("gone")).alias("n_gone"),
         F.count_if(F.col("kind") == "more").alias("n_placeholders"))
     out = posts.join(comments, KEY, "left")
     return out.select(*KEY, "n_posts", "mean_score", "max_score",
@@ -159,10 +165,14 @@ def created_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetched nodes whose post is missing from the listing they came with."""
+    """Fetched nodes whose post is missing from the listing they were fetched with.
+
+    Distinct rows are counted by fingerprint, so comment text never shuffles.
+    """
     key = [*KEY, "fetched_at"]
     posts = load_listings(spark, data_dir).select(F.col("id").alias("post_id"), *key)
-    nodes = L.exact_distinct(load_comments(spark, data_dir))
+    raw = load_comments(spark, data_dir)
+    nodes = raw.select("post_id", *key, "kind", L.row_fingerprint(raw).alias("fp")).distinct()
     orphans = nodes.join(posts, ["post_id", *key], "left_anti")
     return orphans.groupBy("post_id", *key).agg(
         F.count(F.lit(1)).alias("n_nodes"),
@@ -170,12 +180,17 @@ def orphan_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comment_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reported comment counts of listed posts against the comments fetched."""
+    """Reported comment counts of listed posts against the comments fetched.
+
+    Distinct comment rows are counted by fingerprint, so their text never
+    shuffles.
+    """
     key = [*KEY, "fetched_at"]
     posts = L.latest_by(load_listings(spark, data_dir), ["id", *key], [F.col("landed_at")],
                         ["num_comments"])
-    nodes = L.exact_distinct(load_comments(spark, data_dir)).groupBy(
-        F.col("post_id").alias("id"), *key).agg(
+    raw = load_comments(spark, data_dir)
+    distinct = raw.select("post_id", *key, "kind", L.row_fingerprint(raw).alias("fp")).distinct()
+    nodes = distinct.groupBy(F.col("post_id").alias("id"), *key).agg(
         F.count_if(F.col("kind") == "comment").alias("fetched"),
         F.count_if(F.col("kind") == "more").alias("placeholders"))
     out = posts.join(nodes, ["id", *key], "left")

@@ -34,14 +34,17 @@ def file_name_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed-days with more than one landing, or with exactly repeated rows."""
+    """Feed-days with more than one landing, or with exactly repeated rows.
+
+    Distinct rows are counted by fingerprint, so row text never shuffles.
+    """
     out = None
     for t in LANDED:
         rows = load_table(spark, data_dir, t)
         stats = rows.groupBy(*L.FEED_DAY).agg(
             F.count_distinct("landed_at").alias("n_landings"), F.count(F.lit(1)).alias("n_rows"))
-        distinct = L.exact_distinct(rows).groupBy(*L.FEED_DAY).agg(
-            F.count(F.lit(1)).alias("n_distinct_rows"))
+        fingerprints = rows.select(*L.FEED_DAY, L.row_fingerprint(rows).alias("fp")).distinct()
+        distinct = fingerprints.groupBy(*L.FEED_DAY).agg(F.count(F.lit(1)).alias("n_distinct_rows"))
         part = stats.join(distinct, L.FEED_DAY).select(
             F.lit(t).alias("table_name"), *L.FEED_DAY, "n_landings", "n_rows", "n_distinct_rows",
             (F.col("n_rows") - F.col("n_distinct_rows")).alias("n_exact_repeats"))
