@@ -92,13 +92,19 @@ def community_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deleted_comment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of comments gone (deleted or removed) per community and week."""
-    latest = _latest_comment(spark, data_dir, ["post_id", "body", "snapshot_date"])
+    # Only the removal state of a body matters here, so it is computed before
+    # the latest version is chosen and no comment text is shuffled.
+    rows = _comments(spark, data_dir).withColumns({
+        "deleted": F.coalesce(F.col("body") == "[deleted]", F.lit(False)),
+        "removed": F.coalesce(F.col("body") == "[removed]", F.lit(False))})
+    latest = L.latest_by(rows, ["comment_id"], [F.col("fetched_at"), F.col("landed_at")],
+                         ["post_id", "deleted", "removed", "snapshot_date"])
     posts = load_listings(spark, data_dir).groupBy("id").agg(F.min("subreddit").alias("subreddit"))
     joined = latest.join(posts, latest.post_id == posts.id, "left")
     out = joined.groupBy("subreddit", week_start(F.col("snapshot_date")).alias("week")).agg(
         F.count(F.lit(1)).alias("n_comments"),
-        F.count_if(F.col("body") == "[deleted]").alias("n_deleted"),
-        F.count_if(F.col("body") == "[removed]").alias("n_removed"))
+        F.count_if("deleted").alias("n_deleted"),
+        F.count_if("removed").alias("n_removed"))
     return out.withColumn(
         "gone_share", (F.col("n_deleted") + F.col("n_removed")) / F.col("n_comments"))
 

@@ -39,8 +39,13 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str,
     ``percentile_approx`` keeps a bounded summary per group; its rank error is
     at most 1/accuracy of the group's count.
     """
-    latest = _latest_bodies(spark, data_dir, ["feed", "body"]).where(F.col("body").isNotNull())
-    q = F.percentile_approx(F.char_length("body"), [0.5, 0.9, 0.99], accuracy)
+    rows = comment_nodes(spark, data_dir).where(F.col("kind") == "comment").withColumn(
+        "length", F.char_length("body"))
+    # The length is taken before the latest version is chosen, so only an
+    # integer travels through that shuffle, not the comment text.
+    latest = L.latest_by(rows, ["comment_id"], [F.col("fetched_at"), F.col("landed_at")],
+                         ["feed", "length"]).where(F.col("length").isNotNull())
+    q = F.percentile_approx("length", [0.5, 0.9, 0.99], accuracy)
     out = latest.groupBy("feed").agg(F.count(F.lit(1)).alias("n_comments"), q.alias("q"))
     return out.select("feed", "n_comments", *[F.col("q")[i].cast("double").alias(name)
                                               for i, name in enumerate(("p50", "p90", "p99"))])
