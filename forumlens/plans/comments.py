@@ -215,3 +215,28 @@ def top_terms_by_feed(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     counts = terms.groupBy(*KEY, "term").agg(F.count(F.lit(1)).alias("n"))
     ranked = L.ranked(counts, KEY, [F.desc("n"), F.asc("term")])
     return ranked.where(F.col("rank") <= n).select(*KEY, "rank", "term", "n")
+
+
+def thread_velocity(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """How fast threads fill up: comments per hour over each post's first day.
+
+    A post's creation instant and community come from its listings rows; each
+    distinct comment counts once, at the creation instant of its latest
+    version, in hour offset floor((comment - post) / 1 h) when that falls in
+    0..hours-1. One row per community and hour offset with at least one
+    comment: n_comments, n_posts (posts with a comment in that hour) and
+    comments_per_post (n_comments over all listed posts of the community).
+    """
+    posts = load_listings(spark, data_dir).groupBy("id").agg(
+        F.min("subreddit").alias("subreddit"), F.min("created").alias("post_created"))
+    sizes = posts.groupBy("subreddit").agg(F.count(F.lit(1)).alias("listed_posts"))
+    latest = _latest_comment(spark, data_dir, ["post_id", "created"])
+    joined = latest.join(posts, latest.post_id == posts.id)
+    offset = F.floor((F.col("created") - F.col("post_created")) / 3600).cast("int")
+    timed = joined.select("subreddit", "post_id", offset.alias("hour_offset")).where(
+        (F.col("hour_offset") >= 0) & (F.col("hour_offset") < hours))
+    out = timed.groupBy("subreddit", "hour_offset").agg(
+        F.count(F.lit(1)).alias("n_comments"), F.count_distinct("post_id").alias("n_posts"))
+    return out.join(sizes, "subreddit").select(
+        "subreddit", "hour_offset", "n_comments", "n_posts",
+        (F.col("n_comments") / F.col("listed_posts")).alias("comments_per_post"))

@@ -333,6 +333,21 @@ FROM (SELECT *, row_number() OVER (PARTITION BY feed, snapshot_date ORDER BY n D
 WHERE rk <= 10
 """
 
+THREAD_VELOCITY = f"""
+WITH {LATEST_COMMENT},
+p AS (SELECT id, min(subreddit) AS subreddit, min(created) AS post_created FROM listings
+      GROUP BY id),
+sizes AS (SELECT subreddit, count(*) AS listed_posts FROM p GROUP BY subreddit),
+timed AS (SELECT p.subreddit, lv.post_id,
+                 floor((lv.created - p.post_created) / 3600)::INT AS hour_offset
+          FROM lv JOIN p ON p.id = lv.post_id)
+SELECT t.subreddit, t.hour_offset, count(*) AS n_comments, count(DISTINCT t.post_id) AS n_posts,
+       count(*) / any_value(s.listed_posts) AS comments_per_post
+FROM timed t JOIN sizes s USING (subreddit)
+WHERE t.hour_offset >= 0 AND t.hour_offset < 24
+GROUP BY t.subreddit, t.hour_offset
+"""
+
 ROW_COUNT = """
 SELECT 'listings' AS table_name, count(*) AS n_rows FROM listings
 UNION ALL SELECT 'comment_nodes', count(*) FROM comment_nodes
