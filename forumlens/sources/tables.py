@@ -28,9 +28,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
         reader = reader.schema(RAW_TABLES[name])
     df = reader.parquet(table_path(data_dir, name))
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        # Counting scan partitions plans the scan; it runs no job.
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            # Counting scan partitions plans the scan; it runs no job.
+            scan_partitions = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without a local SparkContext (Spark Connect) read as stored.
+            return df
+        if scan_partitions < cores:
             df = df.repartition(cores)
     return df
 
