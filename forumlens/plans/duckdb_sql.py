@@ -850,6 +850,23 @@ SELECT post_id, target, count(*) AS n_scored, count(*) FILTER (WHERE prediction
 FROM sc GROUP BY ALL
 """
 
+COMMUNITY_FLAG_RANKING = COMMENT_SCORES + """,
+p AS (SELECT id, min(subreddit) AS subreddit FROM listings GROUP BY id),
+per AS (SELECT p.subreddit, sc.target, count(*) AS n,
+               count(*) FILTER (WHERE sc.prediction = 1) AS k
+        FROM sc JOIN p ON p.id = sc.post_id GROUP BY ALL HAVING count(*) >= 20),
+w AS (SELECT subreddit, target, n, k, k / n AS ph,
+             ((k / n) + 1.96 * 1.96 / (2 * n)) / (1 + 1.96 * 1.96 / n) AS centre,
+             1.96 * sqrt((k / n) * (1 - k / n) / n + 1.96 * 1.96 / (4 * n * n))
+               / (1 + 1.96 * 1.96 / n) AS half
+      FROM per)
+SELECT target, (row_number() OVER (PARTITION BY target ORDER BY centre - half DESC, subreddit))::INT
+         AS rank,
+       subreddit, n AS n_scored, k AS n_flagged, ph AS flagged_share,
+       centre - half AS wilson_low, centre + half AS wilson_high
+FROM w
+"""
+
 FLAGGED_POSTS_TOP = COMMENT_SCORES + """,
 th AS (SELECT post_id, target, count(*) AS n_scored,
               count(*) FILTER (WHERE prediction = 1) / count(*) AS flagged_share

@@ -151,3 +151,34 @@ def heated_reply_chains(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_scored"),
         F.count_if(F.col("prediction") == 1).alias("n_flagged"),
     ).withColumn("flagged_share", F.col("n_flagged") / F.col("n_scored"))
+
+
+WILSON_Z = 1.96  # two-sided 95% normal quantile
+
+
+def community_flag_ranking(spark: SparkSession, data_dir: str, min_scored: int = 20) -> DataFrame:
+    """Communities ranked by how much of their discussion each classifier flags.
+
+    Each comment is scored once on its latest text and belongs to the
+    community of its post (comments of never-listed posts are left out).
+    Communities with at least ``min_scored`` scored comments are ranked per
+    target by the lower bound of the 95% Wilson interval of their flagged
+    share (ties by community name), so a small community does not lead on a
+    lucky handful of comments.
+    """
+    scored = score_comments(spark, data_dir)
+    posts = listings(spark, data_dir).groupBy("id").agg(F.min("subreddit").alias("subreddit"))
+    per = (scored.join(posts, scored.post_id == posts.id)
+           .groupBy("subreddit", "target")
+           .agg(F.count(F.lit(1)).alias("n_scored"),
+                F.count_if(F.col("prediction") == 1).alias("n_flagged"))
+           .where(F.col("n_scored") >= min_scored))
+    n, p, z = F.col("n_scored"), F.col("n_flagged") / F.col("n_scored"), F.lit(WILSON_Z)
+    denom = 1 + z * z / n
+    centre = (p + z * z / (2 * n)) / denom
+    half = z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n)) / denom
+    out = per.select("subreddit", "target", "n_scored", "n_flagged", p.alias("flagged_share"),
+                     (centre - half).alias("wilson_low"), (centre + half).alias("wilson_high"))
+    ranked = L.ranked(out, ["target"], [F.desc("wilson_low"), F.asc("subreddit")])
+    return ranked.select("target", "rank", "subreddit", "n_scored", "n_flagged", "flagged_share",
+                         "wilson_low", "wilson_high")
