@@ -53,7 +53,12 @@ class TrainedClassifiers:
         return self.fitted if self.fitted is not None else self.load()
 
 
-def _token_stages() -> list:
+def token_stages_for_text() -> list:
+    """Pipeline stages that turn ``fl_text`` into word tokens and then terms.
+
+    Tokens are lower-cased maximal runs of ASCII letters, digits and
+    underscore; terms are the tokens left after Spark's English stop words.
+    """
     tokenizer = SQLTransformer(statement=(
         f"SELECT *, regexp_extract_all(lower({TEXT}), '{TOKEN_PATTERN}', 0) AS {WORDS} "
         "FROM __THIS__"))
@@ -94,7 +99,7 @@ def train_classifiers(spark: SparkSession, tweets: DataFrame, work_dir: str,
     if vocab_scope not in ("train", "all"):
         raise ValueError("vocab_scope must be 'train' or 'all'")
     texts = labelled_texts(tweets, text_col, key_col, targets)
-    token_stages = _token_stages()
+    token_stages = token_stages_for_text()
     tokenized = PipelineModel(stages=token_stages).transform(texts)
 
     vocab_source = tokenized if vocab_scope == "all" else tokenized.where(F.col("split") == "train")

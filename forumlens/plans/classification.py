@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -219,7 +220,7 @@ def reference_random_split_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tweets = annotated_tweets(spark, data_dir)
     texts = classify.labelled_texts(tweets)
-    tokenized = classify.PipelineModel(stages=classify._token_stages()).transform(texts)
+    tokenized = PipelineModel(stages=classify.token_stages_for_text()).transform(texts)
     work = new_work_dir(spark, "random_split")
     features.vocabulary(tokenized, classify.TERMS).write.parquet(f"{work}/vocabulary")
     vocab = spark.read.parquet(f"{work}/vocabulary")
