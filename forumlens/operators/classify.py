@@ -39,6 +39,7 @@ class TrainedClassifiers:
     model_path: str
     vocab_path: str
     features_path: str
+    terms_path: str
     targets: tuple[str, ...]
     n_train: int
     n_terms: int
@@ -91,16 +92,22 @@ def train_classifiers(spark: SparkSession, tweets: DataFrame, work_dir: str,
     """Fit one multinomial Naive Bayes model per target on the training split.
 
     ``vocab_scope`` is ``"train"`` (terms of training rows only) or ``"all"``
-    (terms of every row, as the original evaluation did). The vocabulary, the
-    shared feature table and the fitted pipeline are written under
-    ``work_dir``. Raises :class:`SingleClassError` when a target's training
+    (terms of every row, as the original evaluation did). The terms, the
+    vocabulary, the shared feature table and the fitted pipeline are written
+    under ``work_dir``. Raises :class:`SingleClassError` when a target's training
     rows hold one class only.
     """
     if vocab_scope not in ("train", "all"):
         raise ValueError("vocab_scope must be 'train' or 'all'")
     texts = labelled_texts(tweets, text_col, key_col, targets)
     token_stages = token_stages_for_text()
-    tokenized = PipelineModel(stages=token_stages).transform(texts)
+    # Texts are tokenized once; the vocabulary and the features both read
+    # the written terms.
+    terms_path = f"{work_dir}/terms"
+    (PipelineModel(stages=token_stages).transform(texts)
+        .select(key_col, "bucket", "split", *targets, TERMS)
+        .write.mode("overwrite").parquet(terms_path))
+    tokenized = spark.read.parquet(terms_path)
 
     vocab_source = tokenized if vocab_scope == "all" else tokenized.where(F.col("split") == "train")
     vocab_path = f"{work_dir}/vocabulary"
@@ -114,7 +121,7 @@ def train_classifiers(spark: SparkSession, tweets: DataFrame, work_dir: str,
 
     features_path = f"{work_dir}/features"
     (vectorizer.transform(tokenized)
-        .select(key_col, "bucket", "split", *targets, TERMS, FEATURES)
+        .select(key_col, "bucket", "split", *targets, FEATURES)
         .write.mode("overwrite").parquet(features_path))
     train = spark.read.parquet(features_path).where(F.col("split") == "train")
 
@@ -136,8 +143,8 @@ def train_classifiers(spark: SparkSession, tweets: DataFrame, work_dir: str,
     model_path = f"{work_dir}/model"
     model = PipelineModel(stages=[*token_stages, vectorizer, *models])
     model.write().overwrite().save(model_path)
-    return TrainedClassifiers(model_path, vocab_path, features_path, tuple(targets),
-                              n_train, n_terms, model)
+    return TrainedClassifiers(model_path, vocab_path, features_path, terms_path,
+                              tuple(targets), n_train, n_terms, model)
 
 
 def score(model: PipelineModel, df: DataFrame, text_col: str, keep: list[str],
@@ -227,7 +234,7 @@ def naive_bayes_weights(spark: SparkSession, trained: TrainedClassifiers) -> Dat
     """
     targets = trained.targets
     vocab = spark.read.parquet(trained.vocab_path)
-    train = spark.read.parquet(trained.features_path).where(F.col("split") == "train")
+    train = spark.read.parquet(trained.terms_path).where(F.col("split") == "train")
     by_class = F.inline(F.array(*[
         F.struct(F.lit(t).alias("target"), F.col(t).cast("int").alias("label")) for t in targets
     ]))

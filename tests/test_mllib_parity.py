@@ -32,7 +32,7 @@ def test_weighted_f1_equals_mllib_evaluator(spark, trained):
 
 def test_vocabulary_equals_count_vectorizer_terms(spark, trained):
     _, model = trained
-    train = spark.read.parquet(model.features_path).where(F.col("split") == "train")
+    train = spark.read.parquet(model.terms_path).where(F.col("split") == "train")
     stock = CountVectorizer(inputCol=classify.TERMS, outputCol="v").fit(train)
     ours = {r.term: r.n for r in spark.read.parquet(model.vocab_path).collect()}
     assert set(stock.vocabulary) == set(ours)
