@@ -35,11 +35,20 @@ class Store:
                partition_by: list[str] | None = None) -> None:
         """Append rows as they are: no key, no de-duplication.
 
-        Columns missing from the batch but present in the collection are
-        filled with nulls; the write runs on the executors.
+        Columns the collection has but the batch lacks are filled with nulls;
+        columns the batch brings that the collection lacks are added to the
+        collection first (older rows read them as null). The write runs on
+        the executors.
         """
         if self.exists(collection):
-            current = self.spark.table(self.table(collection)).schema
+            table = self.table(collection)
+            current = self.spark.table(table).schema
+            extra = [f for f in df.schema.fields if f.name not in current.fieldNames()]
+            if extra:
+                cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in extra)
+                self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
+                self.spark.catalog.refreshTable(table)
+                current = self.spark.table(table).schema
             missing = [f for f in current.fields if f.name not in df.columns]
             df = df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})
             df = df.select(*current.fieldNames())

@@ -292,3 +292,11 @@ def test_missing_feed_day_is_an_error(spark, sf0001, job):
     feed, day = rows.select("feed", "snapshot_date").first()
     with pytest.raises(jobs.MissingFeedDay):
         getattr(jobs, job)(spark, sf0001, feed=feed, day=day - dt.timedelta(days=400))
+
+
+def test_append_widens_a_collection_for_new_keys(spark):
+    store = Store(spark, new_work_dir(spark, "widen"))
+    store.append("docs", spark.createDataFrame([("a", 1)], "id string, n int"))
+    store.append("docs", spark.createDataFrame([("b", "x")], "id string, tag string"))
+    rows = sorted(tuple(r) for r in store.read("docs").select("id", "n", "tag").collect())
+    assert rows == [("a", 1, None), ("b", None, "x")]
