@@ -203,10 +203,22 @@ def snapshot_scan(spark: SparkSession, data_dir: str, feed: str = "all",
 
 
 def _typed(df: DataFrame, schema) -> DataFrame:
-    """Cast landed values to the declared types; unreadable values become null."""
-    return df.select(*[F.col(f.name).cast("string").try_cast(f.dataType).alias(f.name)
-                       if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
-                       for f in schema.fields])
+    """Bring landed columns to the declared types.
+
+    Columns already of their type are kept; text (as CSV landings hold) is
+    read with ``try_cast``, so an unreadable value becomes null instead of
+    failing the load; missing columns are null.
+    """
+    have = dict(df.dtypes)
+    cols = []
+    for f in schema.fields:
+        if f.name not in have:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif have[f.name] == f.dataType.simpleString():
+            cols.append(F.col(f.name))
+        else:
+            cols.append(F.col(f.name).cast("string").try_cast(f.dataType).alias(f.name))
+    return df.select(*cols)
 
 
 POST_TABLE = ["post_id", "title", "score", "subreddit", "url", "num_comments", "body",

@@ -300,3 +300,14 @@ def test_append_widens_a_collection_for_new_keys(spark):
     store.append("docs", spark.createDataFrame([("b", "x")], "id string, tag string"))
     rows = sorted(tuple(r) for r in store.read("docs").select("id", "n", "tag").collect())
     assert rows == [("a", 1, None), ("b", None, "x")]
+
+
+def test_landed_text_is_read_to_declared_types(spark):
+    from forumlens.plans.collections import _typed
+    # Made-up landed values for the test, one of them unreadable as a number.
+    df = spark.createDataFrame([("p1", "12", "2023-11-07"), ("p2", "x", "2023-11-08")],
+                               "id string, score string, snapshot_date string")
+    out = _typed(df, schemas.LISTINGS)
+    assert dict(out.dtypes)["score"] == "bigint" and dict(out.dtypes)["snapshot_date"] == "date"
+    got = sorted((r.id, r.score, r.snapshot_date, r.title) for r in out.collect())
+    assert got == [("p1", 12, dt.date(2023, 11, 7), None), ("p2", None, dt.date(2023, 11, 8), None)]
