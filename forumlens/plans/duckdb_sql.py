@@ -449,12 +449,6 @@ LABELLED_TEXTS_LOAD = "SELECT id, tweet, class FROM annotated_tweets"
 
 CSV_SINK = "SELECT comment_id, post_id, kind, body FROM comment_nodes"
 
-CSV_SCAN = """
-SELECT id, nullif(title, '') AS title, nullif(subreddit, '') AS subreddit, nullif(url, '') AS url,
-       nullif(selftext, '') AS selftext, nullif(source_file, '') AS source_file
-FROM listings
-"""
-
 SNAPSHOT_SINK = """
 WITH last AS (
   SELECT feed, snapshot_date, landed_at, fetched_at
@@ -648,26 +642,6 @@ SELECT lv.comment_id, lv.post_id, lv.parent_id, lv.body, lv.score,
 FROM lv LEFT JOIN lt USING (comment_id) JOIN nv USING (comment_id)
 """
 
-HOURLY_COMMENT_VOLUME_STREAM = """
-SELECT feed, to_timestamp(floor(created / 3600) * 3600) AS hour_start,
-       count(DISTINCT comment_id) AS n_comments, count(DISTINCT post_id) AS n_posts
-FROM comment_nodes WHERE kind = 'comment' AND created IS NOT NULL
-GROUP BY ALL
-"""
-
-STREAMING_SNAPSHOT_INGEST = f"""
-WITH {CURRENT_LANDING}
-SELECT id, feed, snapshot_date, listing_pos, score, num_comments, fetched_at FROM land
-"""
-
-INCREMENTAL_COLLECTION_LOAD = """
-SELECT 'posts' AS collection, snapshot_date, count(*) AS n_rows
-FROM (SELECT DISTINCT * FROM listings) GROUP BY ALL
-UNION ALL
-SELECT 'comments', snapshot_date, count(*) FROM (SELECT DISTINCT * FROM comment_nodes) GROUP BY ALL
-"""
-
-
 def naive_bayes_model(vocab_scope: str = "train") -> str:
     """CTEs of the multinomial Naive Bayes models, in closed form.
 
@@ -708,7 +682,7 @@ weights AS (
   LEFT JOIN tot ON tot.target = p.target AND tot.label = p.label)"""
 
 
-def _scores(texts: str, text_terms: str) -> str:
+def class_scores(texts: str, text_terms: str) -> str:
     """Class scores of every (key, target): prior plus weights of known terms."""
     return f"""
 grid AS (SELECT x.key, p.target, p.label AS c, p.log_prior FROM {texts} x CROSS JOIN prior p),
@@ -727,7 +701,7 @@ pred AS (
   FROM scored)"""
 
 
-LABELLED_SCORES = _scores("(SELECT id AS key FROM lab)", "(SELECT id AS key, term FROM terms)")
+LABELLED_SCORES = class_scores("(SELECT id AS key FROM lab)", "(SELECT id AS key, term FROM terms)")
 
 
 def _f1(pred_rows: str, group: str) -> str:
@@ -835,7 +809,7 @@ ct_terms AS (
   WHERE term NOT IN """ + STOP_LIST + ")"
 
 COMMENT_SCORES = f"""
-WITH {naive_bayes_model()},{COMMENT_TEXTS},{_scores("ct", "ct_terms")},
+WITH {naive_bayes_model()},{COMMENT_TEXTS},{class_scores("ct", "ct_terms")},
 sc AS (SELECT p.key AS comment_id, ct.post_id, p.target, p.prediction, p.probability, p.log_odds
        FROM pred p JOIN ct USING (key))"""
 
@@ -901,7 +875,7 @@ ct_terms AS (
   WHERE term NOT IN """ + STOP_LIST + ")"
 
 FLAGGED_SHARE_TREND = f"""
-WITH {naive_bayes_model()},{TREND_TEXTS},{_scores("ct", "ct_terms")},
+WITH {naive_bayes_model()},{TREND_TEXTS},{class_scores("ct", "ct_terms")},
 p AS (SELECT id, min(subreddit) AS subreddit FROM listings GROUP BY id)
 SELECT p.subreddit, date_trunc('week', (to_timestamp(ct.created) AT TIME ZONE 'UTC')::DATE)::DATE
          AS week,
@@ -924,7 +898,7 @@ ct_terms AS (
   WHERE term NOT IN """ + STOP_LIST + ")"
 
 FLAG_PROPAGATION = f"""
-WITH {naive_bayes_model()},{PROPAGATION_TEXTS},{_scores("ct", "ct_terms")},
+WITH {naive_bayes_model()},{PROPAGATION_TEXTS},{class_scores("ct", "ct_terms")},
 sc AS (SELECT p.key AS comment_id, ct.parent_id, p.target, p.prediction
        FROM pred p JOIN ct USING (key))
 SELECT r.target, par.prediction AS parent_flagged, count(*) AS n_replies,
@@ -943,7 +917,7 @@ chain(post_id, chain_length, comment_id) AS (
   UNION ALL
   SELECT c.post_id, c.chain_length, n.parent_id FROM chain c JOIN nodes n
     ON n.comment_id = c.comment_id WHERE n.parent_id IS NOT NULL),
-{naive_bayes_model()},{COMMENT_TEXTS},{_scores("ct", "ct_terms")}
+{naive_bayes_model()},{COMMENT_TEXTS},{class_scores("ct", "ct_terms")}
 SELECT c.post_id, p.target, max(c.chain_length)::INT AS chain_length, count(*) AS n_scored,
        count(*) FILTER (WHERE p.prediction = 1) AS n_flagged,
        count(*) FILTER (WHERE p.prediction = 1) / count(*) AS flagged_share
@@ -951,40 +925,11 @@ FROM chain c JOIN pred p ON p.key = c.comment_id
 GROUP BY c.post_id, p.target
 """
 
-STREAM_TEXTS = """
-ct AS (
-  SELECT comment_id || chr(1) || CAST(epoch_us(fetched_at) AS VARCHAR) AS key, comment_id,
-         fetched_at, post_id, feed, snapshot_date, body
-  FROM (SELECT DISTINCT comment_id, fetched_at, post_id, feed, snapshot_date, body
-        FROM comment_nodes WHERE kind = 'comment' AND body IS NOT NULL)),
-ct_terms AS (
-  SELECT key, term FROM (SELECT key, unnest(regexp_extract_all(lower(body), '[a-z0-9_]+')) AS term
-                         FROM ct)
-  WHERE term NOT IN """ + STOP_LIST + ")"
-
-STREAM_SCORES = f"""
-WITH {naive_bayes_model()},{STREAM_TEXTS},{_scores("ct", "ct_terms")},
-sc AS (SELECT ct.comment_id, ct.fetched_at, p.target, ct.post_id, ct.feed, ct.snapshot_date,
-              p.prediction, p.probability, p.log_odds
-       FROM pred p JOIN ct USING (key))"""
-
-STREAMING_COMMENT_SCORING = STREAM_SCORES + """
-SELECT comment_id, fetched_at, target, post_id, feed, snapshot_date, prediction, probability,
-       log_odds FROM sc
-"""
-
-STREAMING_FLAG_RATE = STREAM_SCORES + """
-SELECT feed, snapshot_date, target, count(*) AS n_comments,
-       count(*) FILTER (WHERE prediction = 1) AS n_flagged,
-       count(*) FILTER (WHERE prediction = 1) / count(*) AS flag_rate
-FROM sc GROUP BY ALL
-"""
-
 ALL = {
     name.lower(): value for name, value in dict(globals()).items()
     if name.isupper() and isinstance(value, str) and name not in {
         "STOP_LIST", "TOKENS", "PACIFIC", "GONE", "BUCKET", "CURRENT_LANDING", "LATEST_COMMENT",
         "FILE_NAME_PATTERN", "FEED_DAY_ALL", "THREAD_NODES", "THREAD_WALK", "LABELLED_SCORES",
-        "LABELLED_PREDICTIONS", "COMMENT_TEXTS", "COMMENT_SCORES", "STREAM_TEXTS", "STREAM_SCORES",
-        "TREND_TEXTS", "PROPAGATION_TEXTS"}
+        "LABELLED_PREDICTIONS", "COMMENT_TEXTS", "COMMENT_SCORES", "TREND_TEXTS",
+        "PROPAGATION_TEXTS"}
 }
