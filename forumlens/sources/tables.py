@@ -11,42 +11,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one landed table with its declared schema.
-
-    Declaring the schema skips inference and keeps column pruning and filter
-    push-down intact at the Parquet scan (both pass through the repartition
-    below). With ``spread``, a table whose files give fewer scan partitions
-    than the session's default parallelism (a small table stored as one file
-    or one row group) is spread round-robin over that many partitions, so the
-    work fused into the scan stage runs on every core. A large table already
-    has more scan partitions and is left as it is. ``spread=False`` keeps the
-    stored row order.
+def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one landed table as stored, with its declared schema if it has one.
+
+    Declaring the schema skips inference; column pruning and filter push-down
+    reach the Parquet scan.
     """
     reader = spark.read
     if name in RAW_TABLES:
         reader = reader.schema(RAW_TABLES[name])
-    df = reader.parquet(table_path(data_dir, name))
-    if spread:
-        try:
-            cores = spark.sparkContext.defaultParallelism
-            # Counting scan partitions plans the scan; it runs no job.
-            scan_partitions = df.rdd.getNumPartitions()
-        except Exception:
-            # Sessions without a local SparkContext (Spark Connect) read as stored.
-            return df
-        if scan_partitions < cores:
-            df = df.repartition(cores)
-    return df
+    return reader.parquet(table_path(data_dir, name))
 
 
-def listings(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
-    return load_table(spark, data_dir, "listings", spread)
+def listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "listings")
 
 
-def comment_nodes(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
-    return load_table(spark, data_dir, "comment_nodes", spread)
+def comment_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "comment_nodes")
 
 
-def annotated_tweets(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
-    return load_table(spark, data_dir, "annotated_tweets", spread)
+def annotated_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "annotated_tweets")

@@ -21,8 +21,8 @@ def _land(df, folder):
 def test_incremental_load_adds_each_file_once(spark, sf0001):
     work = new_work_dir(spark, "stream_law")
     store = Store(spark, f"{work}/db")
-    posts = listings(spark, sf0001, spread=False)
-    comments = comment_nodes(spark, sf0001, spread=False)
+    posts = listings(spark, sf0001)
+    comments = comment_nodes(spark, sf0001)
     days = sorted(r[0] for r in posts.select("snapshot_date").distinct().collect())
     early = F.col("snapshot_date") <= days[len(days) // 2]
     _land(posts.where(early), f"{work}/posts")
@@ -46,7 +46,7 @@ def test_incremental_load_adds_each_file_once(spark, sf0001):
 def test_late_older_landing_never_replaces_a_newer_one(spark, sf0001):
     work = new_work_dir(spark, "stream_late")
     store = Store(spark, f"{work}/db")
-    rows = listings(spark, sf0001, spread=False)
+    rows = listings(spark, sf0001)
     feed, day = rows.select("feed", "snapshot_date").first()
     one = rows.where((F.col("feed") == feed) & (F.col("snapshot_date") == day))
     newer = one.withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 2 HOURS")) \
@@ -64,8 +64,8 @@ def test_late_older_landing_never_replaces_a_newer_one(spark, sf0001):
 def test_incremental_load_reads_landed_csv(spark, sf0001):
     work = new_work_dir(spark, "stream_csv")
     store = Store(spark, f"{work}/db")
-    posts = listings(spark, sf0001, spread=False)
-    comments = comment_nodes(spark, sf0001, spread=False)
+    posts = listings(spark, sf0001)
+    comments = comment_nodes(spark, sf0001)
     for df, folder in ((posts, f"{work}/posts"), (comments, f"{work}/comments")):
         (df.coalesce(1).write.mode("append").option("header", True).option("escape", '"')
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
