@@ -17,6 +17,9 @@ import pyarrow.compute as pc
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Every ASCII character but digits and letters.
+NOT_WORDLIKE = np.ones(256, bool)
+NOT_WORDLIKE[48:58] = NOT_WORDLIKE[65:91] = NOT_WORDLIKE[97:123] = NOT_WORDLIKE[128:] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -72,10 +75,10 @@ class TextBlock:
             self.data = _LOWER[self.data]
         self._sums = None
 
-    def words(self) -> None:
+    def words(self, separators: np.ndarray = _SPACE) -> None:
         """Set ``starts`` and ``ends`` of all words and ``first``: text i holds the words
         ``first[i]`` up to, not including, ``first[i + 1]``."""
-        inside = ~_SPACE[self.data]
+        inside = ~separators[self.data]
         before = np.zeros(len(inside), bool)
         before[1:] = inside[:-1]
         cuts = self.offsets[(self.offsets > 0) & (self.offsets < len(inside))]
