@@ -168,6 +168,14 @@ _MATCHES = T.ArrayType(T.StructType([T.StructField(name, T.LongType())
                                      for name in ("item_id", "start", "end", "edits")]))
 
 
+def _searcher(index: BenchmarkIndex):
+    @F.arrow_udf(_MATCHES)
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.array(index.search(texts), pa.list_(pa.struct(
+            [(name, pa.int64()) for name in ("item_id", "start", "end", "edits")])))
+    return search
+
+
 def benchmark_matches(text, benchmark: DataFrame):
     """Column with the benchmark items found in a text column.
 
@@ -184,12 +192,7 @@ def benchmark_matches(text, benchmark: DataFrame):
     for turn in range(turns):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(turns)) == turn)
         index = BenchmarkIndex([tuple(r) for r in part.orderBy("item_id", "text").collect()])
-
-        @F.arrow_udf(_MATCHES)
-        def search(texts: pa.Array, index=index) -> pa.Array:
-            return pa.array(index.search(texts), pa.list_(pa.struct(
-                [(name, pa.int64()) for name in ("item_id", "start", "end", "edits")])))
-        columns.append(search(text))
+        columns.append(_searcher(index)(text))
     return columns[0] if turns == 1 else F.flatten(F.array(*columns))
 
 

@@ -49,13 +49,15 @@ _DIGITS = {word: str(i) for i, word in enumerate(
     "zero one two three four five six seven eight nine".split())} | {"oh": "0", "plus": "+"}
 _NUMBER = "|".join(_DIGITS) + "|[0-9]"
 _GAPS = "\u00ad\u200b-\u200d\u2060\ufeff"
+#: Domain endings that make spoken words an address; endings that are common words are left out.
+_SPOKEN_ENDS = "com|org|net|edu|gov|mil|info|biz|io|ai|app|dev|eu|uk|us|ca|au|nz|ie|de|fr|es|pt|nl|be|ch|se|dk|fi|pl|cz|ru|ua|jp|cn|kr|br|mx|ar|cl|za"
 _DISGUISE = re.compile(
     rf"(?P<digits>(?<![a-z0-9])(?:{_NUMBER})(?:[\x20,-]*(?:{_NUMBER}))+(?![a-z]))"
     rf"|(?P<gap>[{_GAPS}]+)"
     r"|(?P<at>\x20*[\[({<]\x20*(?:at|@)\x20*[\])}>]\x20*)"
     r"|(?P<dot>\x20*[\[({<]\x20*(?:dot|\.)\x20*[\])}>]\x20*|(?<=[0-9])\x20+dot\x20+(?=[0-9]))"
     r"|(?P<address>(?<![a-z0-9._%+-])[a-z0-9._%+-]+(?:\x20+at\x20+|@)[a-z0-9-]+"
-    r"(?:(?:\x20+dot\x20+|\.)[a-z0-9-]+)*\x20+dot\x20+[a-z0-9-]+)", re.IGNORECASE)
+    r"(?:(?:\x20+dot\x20+|\.)[a-z0-9-]+)*\x20+dot\x20+" + rf"(?:{_SPOKEN_ENDS})\b)", re.IGNORECASE)
 _SIGN = re.compile(r"\x20+(at|dot)\x20+", re.IGNORECASE)
 _ODD = {*map(chr, _PLAIN), "\u00ad", "\u200b", "\u200c", "\u200d", "\u2060", "\ufeff"}
 _BRACKET = re.compile(r"[\[({<]\x20*(?:at|@|dot|\.)\x20*[\])}>]", re.IGNORECASE)

@@ -20,8 +20,8 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: Every ASCII character but digits and letters.
 NOT_WORDLIKE = np.ones(256, bool)
 NOT_WORDLIKE[48:58] = NOT_WORDLIKE[65:91] = NOT_WORDLIKE[97:123] = NOT_WORDLIKE[128:] = False
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C55
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -72,7 +72,7 @@ class TextBlock:
             if self.texts and offsets[-1] > offsets[0] else np.zeros(0, np.uint8)
         self.offsets = offsets - offsets[0]
         if lower:
-            self.data = _LOWER[self.data]
+            self.data = LOWER[self.data]
         self._sums = None
 
     def words(self, separators: np.ndarray = _SPACE) -> None:
