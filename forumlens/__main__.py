@@ -3,6 +3,7 @@
     python -m forumlens list
     python -m forumlens run top_posts /data/landed --out /data/reports/top_posts
     python -m forumlens run classifier_holdout_f1 /data/landed --show 20
+    python -m forumlens load /landing/posts /landing/comments /data/collections
 
 ``run`` builds a session (or joins the active one from ``spark-submit``);
 stored tables go under ``spark.checkpoint.dir``.
@@ -40,11 +41,18 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job")
+    load = sub.add_parser("load", help="add newly landed files to the collections, once each")
+    load.add_argument("posts", help="folder where post files land")
+    load.add_argument("comments", help="folder where comment files land")
+    load.add_argument("store", help="folder of the collections and the load's progress; reused by the next load")
+    load.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     run.add_argument("job")
     run.add_argument("data_dir", help="folder holding listings, comment_nodes, annotated_tweets")
     run.add_argument("--out", help="write the result here as Parquet (must not exist)")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
-    run.add_argument("--master", default="local[*]")
+    for command in (run, load):
+        command.add_argument("--master", help="Spark master; default: what spark-submit set, else local")
+        command.add_argument("--work-dir", help="shared folder for stored tables (spark.checkpoint.dir)")
     args = parser.parse_args(argv)
 
     table = jobs()
@@ -53,14 +61,23 @@ def main(argv: list[str] | None = None) -> int:
             doc = (inspect.getdoc(fn) or "").splitlines()
             print(f"{name:34s} {doc[0] if doc else ''}")
         return 0
-    if args.job not in table:
+    if args.command == "run" and args.job not in table:
         parser.error(f"unknown job {args.job!r}; see 'python -m forumlens list'")
 
     from pyspark.sql import SparkSession
 
     from forumlens.session import build_session
 
-    spark = SparkSession.getActiveSession() or build_session(args.master)
+    spark = SparkSession.getActiveSession() or build_session(args.master, work_dir=args.work_dir)
+    if args.command == "load":
+        from forumlens.sources.collections import Store
+        from forumlens.streaming.ingest import incremental_collection_load
+
+        store = Store(spark, f"{args.store}/tables", "forumlens_collections")
+        store.attach("posts")
+        store.attach("comments")
+        incremental_collection_load(store, args.posts, args.comments, f"{args.store}/progress", args.format).show(400)
+        return 0
     result = table[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

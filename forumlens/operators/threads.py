@@ -72,7 +72,9 @@ def resolve_ancestry(spark: SparkSession, nodes: DataFrame, work_dir: str,
             F.when(missing | looped, F.lit("broken")).otherwise(F.col("b.state")).alias("state"))
         new_settled, current = write_round(stepped, i)
         settled = settled.unionByName(new_settled)
-    recs = settled.unionByName(current.withColumn("state", F.lit("broken")))
+    if not current.isEmpty():
+        raise RuntimeError(f"reply chains still open after {max_rounds} rounds")
+    recs = settled
     done = F.col("state") == "done"
     return recs.select(
         "comment_id", "post_id", "parent_id", F.col("path").alias("ancestors"),

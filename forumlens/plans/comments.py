@@ -141,7 +141,8 @@ def comment_score_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("fetched_at").alias("n_fetches"))
     per = per.where(F.col("n_fetches") >= 2)
     age = (F.unix_micros("first.fetched_at") - F.col("first.created") * 1e6) / 3.6e9
-    bucket = F.least(F.floor(age / 6) * 6, F.lit(48)).cast("int")
+    # least() skips nulls; comments without a creation time have a bucket of their own, null.
+    bucket = F.when(age.isNotNull(), F.least(F.floor(age / 6) * 6, F.lit(48))).cast("int")
     change = F.col("last.score") - F.col("first.score")
     return per.select(bucket.alias("age_bucket"), change.alias("change")).groupBy(
         "age_bucket").agg(

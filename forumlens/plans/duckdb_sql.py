@@ -272,7 +272,8 @@ WITH per AS (
          arg_max_null(score, fetched_at) AS last_score,
          min(fetched_at) AS first_fetch, arg_min_null(created, fetched_at) AS created
   FROM comment_nodes WHERE kind = 'comment' GROUP BY comment_id)
-SELECT least(floor(((epoch(first_fetch) - created) / 3600.0) / 6) * 6, 48)::INT AS age_bucket,
+SELECT CASE WHEN created IS NOT NULL
+            THEN least(floor(((epoch(first_fetch) - created) / 3600.0) / 6) * 6, 48) END::INT AS age_bucket,
        count(*) AS n_comments, avg(last_score - first_score) AS mean_change,
        avg(CASE WHEN last_score < first_score THEN 1.0 ELSE 0.0 END) AS share_dropped
 FROM per WHERE nf >= 2 GROUP BY 1

@@ -10,35 +10,35 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "forumlens", driver_memory: str = "8g",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
+                  work_dir: str | None = None, app_name: str = "forumlens",
                   **extra: str) -> SparkSession:
     """Return a session configured the way the jobs expect.
 
-    ``driver_memory`` only takes effect when this call starts the JVM (local
-    mode runs every task in the driver). Adaptive execution stays on so that Spark coalesces small shuffles,
-    splits skewed join partitions and turns joins whose measured side is small
-    into broadcast joins. The session zone is UTC, so instants print as UTC.
+    What ``spark-submit`` or the cluster has set stays, unless an argument says
+    otherwise; without any master the session is local. ``work_dir`` becomes
+    ``spark.checkpoint.dir``, the shared folder of stored tables. ``extra``
+    settings are written with ``__`` for each dot. The session zone is UTC, so
+    instants print as UTC.
     """
-    builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.driver.memory", driver_memory)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-    )
-    for key, value in extra.items():
-        builder = builder.config(key.replace("__", "."), value)
-    spark = builder.getOrCreate()
+    given = SparkConf()
+    settings = {
+        "spark.master": master or given.get("spark.master", "local[*]"),
+        "spark.app.name": given.get("spark.app.name", app_name),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if work_dir:
+        settings["spark.checkpoint.dir"] = work_dir
+    settings |= {key.replace("__", "."): value for key, value in extra.items()}
+    spark = SparkSession.builder.config(map=settings).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

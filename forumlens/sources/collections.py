@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,21 @@ class Store:
     def exists(self, collection: str) -> bool:
         return self.spark.catalog.tableExists(self.table(collection))
 
+    def attach(self, collection: str) -> None:
+        """Register a collection that an earlier session left in the store's folder.
+
+        Does nothing if the catalog knows it or the folder doesn't hold it.
+        """
+        folder = f"{self.location}/{collection}"
+        if self.exists(collection):
+            return
+        try:
+            self.spark.read.parquet(folder)
+        except AnalysisException:
+            return
+        self.spark.catalog.createTable(self.table(collection), path=folder, source="parquet")
+        self.spark.catalog.recoverPartitions(self.table(collection))
+
     def append(self, collection: str, df: DataFrame,
                partition_by: list[str] | None = None) -> None:
         """Append rows as they are: no key, no de-duplication.

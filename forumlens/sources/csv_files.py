@@ -29,8 +29,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     """
     key = path.rstrip("/")
     mode = "overwrite" if key in _WRITTEN else "errorifexists"
-    _WRITTEN.add(key)
     (df.write.mode(mode).option("header", True)
        .option("quote", '"').option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
+    _WRITTEN.add(key)  # only now: a folder that was refused is not ours

@@ -7,31 +7,32 @@ from pyspark.sql import functions as F
 
 from forumlens import schemas
 from forumlens.operators import landings as L
+from forumlens.operators.components import stored
+from forumlens.session import new_work_dir
 from forumlens.sources import snapshots
 from forumlens.sources.collections import Store
-from forumlens.streaming.runner import landed_stream, run_available
+from forumlens.streaming.runner import landed_stream, on_days_of, run_available
 
-FILE_KEY = ["source_file", "landed_at"]
+#: Rows equal in these columns are copies of one landed row.
+POST_KEY = ["id", "feed", "landed_at", "snapshot_date"]
+COMMENT_KEY = ["comment_id", "feed", "landed_at", "snapshot_date"]
 
 
-def add_new_files(store: Store, collection: str):
-    """foreachBatch sink: add each landed file (source_file, landed_at) once.
+def add_new_rows(store: Store, collection: str, key: list[str]):
+    """foreachBatch sink: add each landed row once.
 
-    Exact repeats collapse, and a file the collection already holds adds
-    nothing, so replaying a micro-batch after a failure is harmless. The set of
-    loaded files is read from the collection itself, so rows and bookkeeping
-    are written in one step. A landed file belongs to one snapshot day and the
-    collection is partitioned by that day, so the check reads only the days
-    the micro-batch touches.
+    A landing may be stored as several files and spread over micro-batches, so
+    rows are recognised by ``key``. What the collection already holds adds
+    nothing: replaying a micro-batch or landing a file again is harmless. The
+    collection is partitioned by snapshot day, and only the days of the
+    micro-batch are read.
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = L.exact_distinct(df)
+        rows = df.dropDuplicates(key)
         if store.exists(collection):
-            days = rows.select("snapshot_date").distinct()
-            loaded = (store.read(collection).join(days, "snapshot_date", "left_semi")
-                      .select(*FILE_KEY).distinct())
-            rows = rows.join(loaded, FILE_KEY, "left_anti")
+            known = on_days_of(store.read(collection), df).select(*key)
+            rows = rows.join(known, key, "left_anti")
         store.append(collection, rows, partition_by=["snapshot_date"])
 
     return batch
@@ -42,13 +43,14 @@ def incremental_collection_load(store: Store, posts_folder: str, comments_folder
     """Add newly landed post and comment files to their collections, once each.
 
     Call again after more files land, or after a stop: it resumes from the
-    checkpoints. Landed files are Parquet or header CSV (``fmt``). Returns the stored rows per collection and snapshot day.
+    checkpoints. Landed files are Parquet or header CSV (``fmt``). Returns the
+    stored rows per collection and snapshot day.
     """
     spark = store.spark
     run_available(landed_stream(spark, posts_folder, schemas.LISTINGS, fmt=fmt),
-                  add_new_files(store, "posts"), f"{checkpoint_dir}/posts")
+                  add_new_rows(store, "posts", POST_KEY), f"{checkpoint_dir}/posts")
     run_available(landed_stream(spark, comments_folder, schemas.COMMENT_NODES, fmt=fmt),
-                  add_new_files(store, "comments"), f"{checkpoint_dir}/comments")
+                  add_new_rows(store, "comments", COMMENT_KEY), f"{checkpoint_dir}/comments")
     parts = [store.read(name).groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("n_rows"))
              .select(F.lit(name).alias("collection"), "snapshot_date", "n_rows")
              for name in ("posts", "comments") if store.exists(name)]
@@ -59,29 +61,22 @@ def incremental_collection_load(store: Store, posts_folder: str, comments_folder
 
 
 def keep_current_landing(store: Store, table: str):
-    """foreachBatch sink: replace a feed-day when a newer landing of it arrives.
+    """foreachBatch sink: keep each feed-day's current landing.
 
-    Newer means a later fetched_at, ties broken by landed_at; late files go to
-    their own day, older landings arriving late are ignored. The landing kept
-    for each feed-day is recorded in a small log table (one row per
-    replacement), written after the partition, so a replayed micro-batch
-    rewrites the same partition and then records it.
+    The current landing has the latest fetched_at, ties broken by landed_at. A
+    micro-batch may bring a newer one, an older one that came late, or further
+    rows of the stored one. So the feed-days it touches are settled anew from
+    its rows and the stored ones, and written to their own partitions. A
+    replayed micro-batch comes to the same rows.
     """
-    log = f"{table}_landings"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        incoming = L.current_landing_keys(df)
-        if store.exists(log):
-            stored = (store.read(log).join(incoming.select(*L.FEED_DAY), L.FEED_DAY, "left_semi")
-                      .groupBy(*L.FEED_DAY)
-                      .agg(F.max(F.struct("fetched_at", "landed_at")).alias("stored")))
-            incoming = incoming.join(stored, L.FEED_DAY, "left").where(
-                F.col("stored").isNull()
-                | (F.struct("fetched_at", "landed_at") > F.col("stored"))).drop("stored")
-        rows = L.exact_distinct(df.join(incoming, [*L.FEED_DAY, "fetched_at", "landed_at"],
-                                        "left_semi"))
-        snapshots.write_feed_days(store, table, rows)
-        store.append(log, rows.select(*L.FEED_DAY, "fetched_at", "landed_at").distinct())
+        touched = df.select(*L.FEED_DAY).distinct()
+        known = on_days_of(store.read(table), df).join(touched, L.FEED_DAY, "left_semi")
+        rows = L.current_landing(df.unionByName(known.select(*df.columns)))
+        # Partitions can't be read and overwritten in one job.
+        folder = new_work_dir(df.sparkSession, f"{table}-batch")
+        snapshots.write_feed_days(store, table, stored(rows, folder))
 
     return batch
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forumlens import schemas
 from forumlens.operators import classify
 from forumlens.sources.collections import Store
-from forumlens.streaming.runner import landed_stream, run_available
+from forumlens.streaming.runner import landed_stream, on_days_of, run_available
 
 VERSION_KEY = ["comment_id", "fetched_at"]
 KEEP = ["comment_id", "fetched_at", "post_id", "feed", "snapshot_date"]
@@ -26,9 +26,7 @@ def score_new_versions(store: Store, table: str, model: PipelineModel):
         rows = (df.where((F.col("kind") == "comment") & F.col("body").isNotNull())
                   .dropDuplicates(VERSION_KEY))
         if store.exists(table):
-            days = rows.select("snapshot_date").distinct()
-            done = store.read(table).join(days, "snapshot_date", "left_semi").select(
-                *VERSION_KEY).distinct()
+            done = on_days_of(store.read(table), df).select(*VERSION_KEY).distinct()
             rows = rows.join(done, VERSION_KEY, "left_anti")
         scored = classify.score(model, rows, "body", KEEP).select(
             *KEEP, "target", "prediction", "probability", "log_odds")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forumlens import schemas
 from forumlens.functions.timefmt import utc_date
 from forumlens.sources.collections import Store
-from forumlens.streaming.runner import landed_stream, run_available
+from forumlens.streaming.runner import landed_stream, on_days_of, run_available
 
 SEEN_KEY = ["feed", "comment_id"]
 
@@ -32,8 +32,7 @@ def record_new_comments(store: Store, table: str):
                   .dropDuplicates(SEEN_KEY)
                   .withColumn("created_day", utc_date(F.col("hour_start"))))
         if store.exists(table):
-            days = rows.select("created_day").distinct()
-            seen = store.read(table).join(days, "created_day", "left_semi").select(*SEEN_KEY)
+            seen = on_days_of(store.read(table), rows, "created_day").select(*SEEN_KEY)
             rows = rows.join(seen, SEEN_KEY, "left_anti")
         store.append(table, rows, partition_by=["created_day"])
 

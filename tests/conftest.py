@@ -12,12 +12,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", shuffle_partitions=8)
-    current = session.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = session.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not current:
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    session = build_session("local[8]", shuffle_partitions=8, spark__driver__memory="8g",
+                            work_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
 

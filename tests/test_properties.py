@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from forumlens import schemas
@@ -115,6 +116,16 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert _rows(back) == _rows(df)
 
 
+def test_csv_refuses_a_folder_it_did_not_write(spark):
+    path = f"{new_work_dir(spark, 'csv_test')}/theirs"
+    theirs = spark.createDataFrame([("kept",)], "v string")
+    theirs.write.option("header", True).csv(path)
+    for _ in range(2):
+        with pytest.raises(AnalysisException):
+            csv_files.write_csv(spark.createDataFrame([("lost",)], "v string"), path)
+    assert _rows(csv_files.read_csv_strings(spark, path)) == _rows(theirs)
+
+
 def test_json_export_and_documents_round_trip(spark, odd):
     rows = comment_nodes(spark, odd).select("comment_id", "body", "score", "created",
                                             "snapshot_date")

@@ -15,10 +15,11 @@ def _counts(df):
 
 
 def _land(df, folder):
-    df.coalesce(1).write.mode("append").parquet(folder)
+    """Land rows as several files, so that a landing is never whole in one."""
+    df.repartition(3).write.mode("append").parquet(folder)
 
 
-def test_incremental_load_adds_each_file_once(spark, sf0001):
+def test_incremental_load_adds_each_row_once(spark, sf0001):
     work = new_work_dir(spark, "stream_law")
     store = Store(spark, f"{work}/db")
     posts = listings(spark, sf0001)
