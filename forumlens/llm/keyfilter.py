@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Bits of a filter; 16 MiB however large the table is.
 FILTER_BITS = 1 << 27
@@ -28,6 +30,14 @@ class KeyFilter:
         return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def may_be_in(keys: KeyFilter):
+    """A boolean function of a long column: whether the filter lets its value pass."""
+    @F.arrow_udf(T.BooleanType())
+    def passes(values: pa.Array) -> pa.Array:
+        return pa.array(keys.may_hold(values.fill_null(-1).to_numpy()))
+    return passes
+
+
 def filter_of(keys: DataFrame) -> KeyFilter:
     """The filter that holds all keys of a frame with one long column."""
     at = keys.select(F.col(keys.columns[0]).bitwiseAND(F.lit(FILTER_BITS - 1)).alias("at"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forumlens.llm.keyfilter import filter_of, repeated_keys
+from forumlens.llm.keyfilter import filter_of, may_be_in, repeated_keys
 from forumlens.llm.textarrays import blocks, runs
 from forumlens.operators.components import stored
 from forumlens.session import new_work_dir
@@ -110,9 +110,16 @@ def remove_repeated_passages(docs: DataFrame, n: int = 50) -> DataFrame:
     words; rows without a doc_id lose nothing; rows that share one are one
     document and don't repeat each other.
     """
-    starts = repeated_windows(docs, n).toDF("_id", "starts")
-    joined = docs.select("doc_id", "text").join(starts, F.col("doc_id") == F.col("_id"), "left")
-    return joined.select("doc_id", _rest(n)("text", "starts").alias("rest")).select("doc_id", "rest.*")
+    folder = new_work_dir(docs.sparkSession, "passages")
+    starts = stored(repeated_windows(docs, n).toDF("_id", "starts"), f"{folder}/starts")
+    # Only texts that may lose something are shuffled to their windows.
+    touched = may_be_in(filter_of(starts.select("_id")))("doc_id")
+    docs = docs.select("doc_id", "text")
+    joined = docs.where(touched).join(starts, F.col("doc_id") == F.col("_id"), "left").select(
+        "doc_id", "text", "starts")
+    whole = docs.where(~touched).withColumn("starts", F.lit(None).cast("array<int>"))
+    return joined.union(whole).select("doc_id", _rest(n)("text", "starts").alias("rest")).select(
+        "doc_id", "rest.*")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
