@@ -183,6 +183,10 @@ def personal_spans(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["plain", "spans"])
 
 
+def _count(spans, kind: str):
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def _listed(spans):
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -196,6 +200,5 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = load_table(spark, data_dir, "documents").select("doc_id", personal_spans("text").alias("found"))
     plain = F.col("found.plain")
     return found.select(
-        "doc_id", *[F.size(F.filter(plain, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-                    for kind in KINDS],
+        "doc_id", *[_count(plain, kind).alias(f"n_{kind}") for kind in KINDS],
         F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("found.spans")).alias("spans"))

@@ -1,5 +1,6 @@
 """The corpus operators on small made-up rows, odd ones included."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -169,6 +170,17 @@ def test_disguised_personal_data():
     assert personal.find_personal("10.0.0.256 and 9.9.9.9")[0] == [("ip", 15, 22)]
 
 
+def test_personal_data_report(spark, tmp_path):
+    """All identifiers here are made up for the test."""
+    rows = [(1, "a@b.example, 10.1.2.3 and c@d.example"), (2, None), (3, "ü jo at mail dot org")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(personal.document_personal_data(spark, str(tmp_path)), "n_email", "n_ip", "base_sha256", "spans")
+    listed = "email:0:11,ip:13:21,email:26:37"
+    assert found[1] == (2, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert found[2] == (0, 0, hashlib.sha256(b"").hexdigest(), "")
+    assert found[3][0] == 0 and found[3][3] == "email:2:20"
+
+
 def test_quality_shrinks_sparse_sites(odd_docs, spark):
     sums = spark.createDataFrame([("big", 1000, 500.0), ("tiny", 1, 1.0), ("mid", 100, 5.0)],
                                  "host string, n long, bad double")
