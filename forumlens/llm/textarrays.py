@@ -27,8 +27,8 @@ _BASE = 0x9E3779B97F4A7C55
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 
-#: Bytes of text handled at once, so that a task's arrays stay small.
-SLICE_BYTES = 2 << 20
+#: Bytes of text handled at once, so that the arrays made from them fit a processor's cache.
+SLICE_BYTES = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
