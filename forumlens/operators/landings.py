@@ -18,17 +18,6 @@ def exact_distinct(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def row_fingerprint(df: DataFrame) -> Column:
-    """A 96-bit fingerprint of a whole row (xxhash64 and murmur3 of every column).
-
-    Counting distinct (key, fingerprint) pairs counts distinct rows without
-    shuffling the rows' text; two different rows share a fingerprint with
-    probability about 2^-96 per pair.
-    """
-    cols = [F.col(c) for c in df.columns]
-    return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
-
-
 def current_landing_keys(listings: DataFrame) -> DataFrame:
     """One row per feed-day: the fetched_at and landed_at of its current landing.
 

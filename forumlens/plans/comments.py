@@ -53,8 +53,7 @@ def posts_comments_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed-day current landing: posts, scores, comments, gone and placeholders.
 
-    Distinct comment rows are told apart by fingerprint, so their text never
-    shuffles.
+    Copies of a comment row are told by its key, so text never shuffles.
     """
     listings = load_listings(spark, data_dir).select(*KEY, "fetched_at", "landed_at", "id",
                                                      "score")
@@ -64,7 +63,7 @@ def feed_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = load_comments(spark, data_dir)
     nodes = raw.select(*KEY, "fetched_at", "kind",
                        F.coalesce(F.col("body").isin(GONE), F.lit(False)).alias("gone"),
-                       L.row_fingerprint(raw).alias("fp"))
+                       "comment_id", "landed_at")
     comments = L.current_comments(nodes, listings).groupBy(*KEY).agg(
         F.count_if(F.col("kind") == "comment").alias("n_comments"),
         F.count_if((F.col("kind") == "comment") & F.col("gone")).alias("n_gone"),
@@ -174,12 +173,12 @@ def created_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched nodes whose post is missing from the listing they were fetched with.
 
-    Distinct rows are counted by fingerprint, so comment text never shuffles.
+    Copies of a row are told by its key, so comment text is never read.
     """
     key = [*KEY, "fetched_at"]
     posts = load_listings(spark, data_dir).select(F.col("id").alias("post_id"), *key)
     raw = load_comments(spark, data_dir)
-    nodes = raw.select("post_id", *key, "kind", L.row_fingerprint(raw).alias("fp")).distinct()
+    nodes = raw.select("post_id", *key, "kind", "comment_id", "landed_at").distinct()
     orphans = nodes.join(posts, ["post_id", *key], "left_anti")
     return orphans.groupBy("post_id", *key).agg(
         F.count(F.lit(1)).alias("n_nodes"),
@@ -189,14 +188,13 @@ def orphan_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported comment counts of listed posts against the comments fetched.
 
-    Distinct comment rows are counted by fingerprint, so their text never
-    shuffles.
+    Copies of a comment row are told by its key, so its text is never read.
     """
     key = [*KEY, "fetched_at"]
     posts = L.latest_by(load_listings(spark, data_dir), ["id", *key], [F.col("landed_at")],
                         ["num_comments"])
     raw = load_comments(spark, data_dir)
-    distinct = raw.select("post_id", *key, "kind", L.row_fingerprint(raw).alias("fp")).distinct()
+    distinct = raw.select("post_id", *key, "kind", "comment_id", "landed_at").distinct()
     nodes = distinct.groupBy(F.col("post_id").alias("id"), *key).agg(
         F.count_if(F.col("kind") == "comment").alias("fetched"),
         F.count_if(F.col("kind") == "more").alias("placeholders"))
@@ -209,7 +207,9 @@ def comment_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 def top_terms_by_feed(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Most frequent non-stop words of each feed-day's latest thread fetches."""
-    rows = L.exact_distinct(_comments(spark, data_dir).where(F.col("body").isNotNull()))
+    rows = _comments(spark, data_dir).where(F.col("body").isNotNull()).select(
+        *KEY, "landed_at", "comment_id", "post_id", "fetched_at", "body").dropDuplicates(
+        [*KEY, "landed_at", "comment_id"])
     latest = rows.groupBy(*KEY, "post_id").agg(F.max("fetched_at").alias("fetched_at"))
     kept = rows.join(latest, [*KEY, "post_id", "fetched_at"], "left_semi")
     terms = kept.select(*KEY, F.explode(without_stop_words(tokens("body"))).alias("term"))

@@ -9,7 +9,8 @@ from forumlens.functions.files import parse_file_name
 from forumlens.operators import landings as L
 from forumlens.sources.tables import load_table
 
-LANDED = ("listings", "comment_nodes")
+#: Landed tables and the column that, with feed, day and landing, tells a row from its copies.
+LANDED = {"listings": "id", "comment_nodes": "comment_id"}
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,15 +37,15 @@ def file_name_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed-days with more than one landing, or with exactly repeated rows.
 
-    Distinct rows are counted by fingerprint, so row text never shuffles.
+    Copies of a row are told by its key, so no text is read.
     """
     out = None
-    for t in LANDED:
+    for t, key in LANDED.items():
         rows = load_table(spark, data_dir, t)
         stats = rows.groupBy(*L.FEED_DAY).agg(
             F.count_distinct("landed_at").alias("n_landings"), F.count(F.lit(1)).alias("n_rows"))
-        fingerprints = rows.select(*L.FEED_DAY, L.row_fingerprint(rows).alias("fp")).distinct()
-        distinct = fingerprints.groupBy(*L.FEED_DAY).agg(F.count(F.lit(1)).alias("n_distinct_rows"))
+        keys = rows.select(*L.FEED_DAY, "landed_at", key).distinct()
+        distinct = keys.groupBy(*L.FEED_DAY).agg(F.count(F.lit(1)).alias("n_distinct_rows"))
         part = stats.join(distinct, L.FEED_DAY).select(
             F.lit(t).alias("table_name"), *L.FEED_DAY, "n_landings", "n_rows", "n_distinct_rows",
             (F.col("n_rows") - F.col("n_distinct_rows")).alias("n_exact_repeats"))

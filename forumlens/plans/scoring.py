@@ -19,6 +19,11 @@ def train_and_save(spark: SparkSession, data_dir: str) -> classify.TrainedClassi
                                       new_work_dir(spark, "classifiers"))
 
 
+def classifiers(spark: SparkSession, data_dir: str, model_path: str | None = None) -> PipelineModel:
+    """The classifiers saved under ``model_path``; without a path, new ones are trained and saved."""
+    return PipelineModel.load(model_path or train_and_save(spark, data_dir).model_path)
+
+
 def latest_comment_texts(comments: DataFrame) -> DataFrame:
     """Per comment_id, the latest version (fetched_at, then landed_at) with a body."""
     rows = comments.where((F.col("kind") == "comment") & F.col("body").isNotNull())
@@ -31,14 +36,15 @@ def score_comment_texts(model: PipelineModel, texts: DataFrame, keep: list[str])
         *keep, "target", "prediction", "probability", "log_odds")
 
 
-def score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_comments(spark: SparkSession, data_dir: str,
+                   model_path: str | None = None) -> DataFrame:
     """Both saved classifiers applied to the latest text of every comment.
 
-    The models are saved, then loaded back for scoring; the scored table is
-    written and returned as read back.
+    ``model_path`` names classifiers saved earlier; without it new ones are
+    trained, saved and loaded back. The scored table is written and returned as
+    read back.
     """
-    trained = train_and_save(spark, data_dir)
-    model = PipelineModel.load(trained.model_path)
+    model = classifiers(spark, data_dir, model_path)
     texts = latest_comment_texts(comment_nodes(spark, data_dir))
     path = f"{new_work_dir(spark, 'scored_comments')}/scores"
     score_comment_texts(model, texts, ["comment_id", "post_id"]).write.parquet(path)
@@ -53,16 +59,18 @@ def thread_flags(scored: DataFrame) -> DataFrame:
     ).withColumn("flagged_share", F.col("n_flagged") / F.col("n_scored"))
 
 
-def scored_thread_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_thread_summary(spark: SparkSession, data_dir: str,
+                          model_path: str | None = None) -> DataFrame:
     """Per post and classifier: comments scored, flagged, and mean probability."""
-    return thread_flags(score_comments(spark, data_dir)).select(
+    return thread_flags(score_comments(spark, data_dir, model_path)).select(
         "post_id", "target", "n_scored", "n_flagged", "flagged_share", "mean_probability")
 
 
 def flagged_posts_top(spark: SparkSession, data_dir: str, top: int = 20,
-                      min_scored: int = 20) -> DataFrame:
+                      min_scored: int = 20,
+                      model_path: str | None = None) -> DataFrame:
     """The listed posts whose comment sections each classifier flags most."""
-    flags = thread_flags(score_comments(spark, data_dir)).where(
+    flags = thread_flags(score_comments(spark, data_dir, model_path)).where(
         F.col("n_scored") >= min_scored)
     posts = L.latest_by(listings(spark, data_dir), ["id"],
                         [F.col("fetched_at"), F.col("landed_at")], ["title", "subreddit"])
@@ -73,15 +81,15 @@ def flagged_posts_top(spark: SparkSession, data_dir: str, top: int = 20,
         "target", "rank", "post_id", "title", "subreddit", "n_scored", "flagged_share")
 
 
-def flagged_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_share_trend(spark: SparkSession, data_dir: str,
+                        model_path: str | None = None) -> DataFrame:
     """Weekly share of comments each classifier flags, per community.
 
     Each comment is scored once (its latest text) and counted in the UTC week
     (starting Monday) of its creation, under the community of its post (null
     when the post was never listed). Shows whether moderation load is rising.
     """
-    trained = train_and_save(spark, data_dir)
-    model = PipelineModel.load(trained.model_path)
+    model = classifiers(spark, data_dir, model_path)
     rows = comment_nodes(spark, data_dir).where(
         (F.col("kind") == "comment") & F.col("body").isNotNull())
     texts = L.latest_by(rows, ["comment_id"], [F.col("fetched_at"), F.col("landed_at")],
@@ -96,7 +104,8 @@ def flagged_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("flagged_share", F.col("n_flagged") / F.col("n_scored"))
 
 
-def flag_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_propagation(spark: SparkSession, data_dir: str,
+                     model_path: str | None = None) -> DataFrame:
     """Are replies to a flagged comment flagged more often than other replies?
 
     Every comment is scored once on its latest text, and linked to its parent
@@ -104,8 +113,7 @@ def flag_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     parent was scored too: how many answer a flagged or an unflagged parent,
     and the share of each group that is flagged itself.
     """
-    trained = train_and_save(spark, data_dir)
-    model = PipelineModel.load(trained.model_path)
+    model = classifiers(spark, data_dir, model_path)
     rows = comment_nodes(spark, data_dir).where(
         (F.col("kind") == "comment") & F.col("body").isNotNull())
     texts = L.latest_by(rows, ["comment_id"], [F.col("fetched_at"), F.col("landed_at")],
@@ -121,7 +129,8 @@ def flag_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("flagged_share", F.col("n_flagged") / F.col("n_replies"))
 
 
-def heated_reply_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def heated_reply_chains(spark: SparkSession, data_dir: str,
+                        model_path: str | None = None) -> DataFrame:
     """The deepest reply chain of each thread, with its flagged share per classifier.
 
     Reply links come from each comment's latest version; the chain runs from
@@ -140,8 +149,7 @@ def heated_reply_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = pick.select("post_id", (-F.col("c.neg_depth")).alias("chain_length"),
                         F.explode(F.concat(F.array("c.comment_id"), F.col("c.ancestors")))
                         .alias("comment_id"))
-    trained = train_and_save(spark, data_dir)
-    model = PipelineModel.load(trained.model_path)
+    model = classifiers(spark, data_dir, model_path)
     texts = latest_comment_texts(nodes).select("comment_id", "body")
     scored = classify.score(model, texts.join(chain.select("comment_id"), "comment_id",
                                               "left_semi"), "body", ["comment_id"])
@@ -156,7 +164,8 @@ def heated_reply_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 WILSON_Z = 1.96  # two-sided 95% normal quantile
 
 
-def community_flag_ranking(spark: SparkSession, data_dir: str, min_scored: int = 20) -> DataFrame:
+def community_flag_ranking(spark: SparkSession, data_dir: str, min_scored: int = 20,
+                           model_path: str | None = None) -> DataFrame:
     """Communities ranked by how much of their discussion each classifier flags.
 
     Each comment is scored once on its latest text and belongs to the
@@ -166,7 +175,7 @@ def community_flag_ranking(spark: SparkSession, data_dir: str, min_scored: int =
     share (ties by community name), so a small community does not lead on a
     lucky handful of comments.
     """
-    scored = score_comments(spark, data_dir)
+    scored = score_comments(spark, data_dir, model_path)
     posts = listings(spark, data_dir).groupBy("id").agg(F.min("subreddit").alias("subreddit"))
     per = (scored.join(posts, scored.post_id == posts.id)
            .groupBy("subreddit", "target")

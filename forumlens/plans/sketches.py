@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.text import tokens, without_stop_words
 from forumlens.operators import landings as L
+from forumlens.operators.components import connected_components, stored
 from forumlens.operators.sketches import band_keys, jaccard, minhash_signatures, misra_gries
 from forumlens.session import new_work_dir
 from forumlens.sources.tables import comment_nodes
@@ -124,3 +125,43 @@ def near_duplicate_comments(spark: SparkSession, data_dir: str, threshold: float
         F.least("ca", "cb").alias("comment_a"), F.greatest("ca", "cb").alias("comment_b"),
         "jaccard")
     return same.unionByName(cross)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.8, bands: int = 10,
+                          rows: int = 5, min_words: int = 5, leaders: int = 8) -> DataFrame:
+    """One row per comment with its group of nearly equal word sets.
+
+    Comments with equal sets are one node. Nodes that share a MinHash band are
+    compared with up to ``leaders`` nodes of that band's bucket, never all with
+    all, so work and output grow with the comments, however often a text was
+    copied. Every link is checked exactly; a large group of varied texts may
+    come out in several connected parts. ``group_id`` is the group's smallest
+    comment_id.
+    """
+    comments = comment_nodes(spark, data_dir).where(F.col("kind") == "comment")
+    latest = L.latest_by(comments, ["comment_id"], [L.newest_first("fetched_at"), L.newest_first("landed_at"),
+                                                    F.col("feed")], ["body"], largest=False)
+    words = F.array_sort(F.array_distinct(tokens("body")))
+    sets = latest.where(~F.col("body").isin(GONE)).select("comment_id", words.alias("words")).where(
+        F.size("words") >= min_words).withColumn("print", F.sha2(F.array_join("words", " "), 256))
+    work = new_work_dir(spark, "near_duplicate_groups")
+    sets = stored(sets, f"{work}/sets")
+    nodes = stored(sets.groupBy("print").agg(F.min("comment_id").alias("id"), F.first("words").alias("words"),
+                                             F.count(F.lit(1)).alias("n")), f"{work}/nodes")
+
+    signatures = minhash_signatures(nodes, "id", "words", bands * rows)
+    keyed = stored(signatures.select("id", F.inline(band_keys("sig", bands, rows))), f"{work}/bands")
+    seat = F.pmod(F.xxhash64("id", "band"), F.lit(leaders))
+    heads = keyed.groupBy("band", "key", seat.alias("seat")).agg(F.min("id").alias("other"))
+    pairs = keyed.join(heads, ["band", "key"]).where(F.col("id") != F.col("other")).select(
+        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    texts = nodes.select("id", "words")
+    links = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b").where(
+        jaccard(F.col("left"), F.col("right")) >= threshold).select("a", "b")
+
+    groups = connected_components(spark, links)
+    named = stored(nodes.join(groups, "id", "left").select(
+        "print", "n", F.coalesce("component", "id").alias("group_id")), f"{work}/named")
+    sizes = named.groupBy("group_id").agg(F.sum("n").alias("group_size"))
+    return sets.select("comment_id", "print").join(named.join(sizes, "group_id"), "print").select(
+        "comment_id", "group_id", "group_size")
