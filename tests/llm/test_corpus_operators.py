@@ -75,6 +75,29 @@ def test_repeated_lines(odd_docs, spark):
     assert lines.remove_repeated_lines(odd_docs).count() == odd_docs.count()
 
 
+def test_lightly_edited_lines_are_found_as_by_brute_force(spark):
+    """All lines are made up, and letters in them are changed on purpose."""
+    rng, made = random.Random(8), []
+    for i in range(60):
+        line = text(1000 + i, rng.choice([2, 4, 8, 20, 40]))
+        made.append(line)
+        for edits in (1, 2, 3, len(line) // 12):
+            letters = list(line)
+            for at in rng.sample(range(len(line)), edits):
+                letters[at] = rng.choice("qxzj")
+            made.append("".join(letters))
+    group = list(range(len(made)))
+    for b, line in enumerate(made):
+        for a in range(b):
+            if group[a] != group[b] and lines.similar_lines(made[a], line, 0.8):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    repeated = {i for i, g in enumerate(group) if g != i}
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    removed = {r["doc_id"] for r in lines.repeated_lines(docs).collect()}
+    assert removed <= repeated and len(removed) >= 0.99 * len(repeated) > 200
+
+
 def test_edit_distance():
     assert lines.edit_distance("kitten", "sitting") == 3 and lines.edit_distance("", "ab") == 2
 
