@@ -131,12 +131,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float =
                           rows: int = 5, min_words: int = 5, leaders: int = 8) -> DataFrame:
     """One row per comment with its group of nearly equal word sets.
 
-    Comments with equal sets are one node. Nodes that share a MinHash band are
-    compared with up to ``leaders`` nodes of that band's bucket, never all with
-    all, so work and output grow with the comments, however often a text was
-    copied. Every link is checked exactly; a large group of varied texts may
-    come out in several connected parts. ``group_id`` is the group's smallest
-    comment_id.
+    Comments with equal sets are one node, however often a text was copied.
+    Nodes that share a MinHash band are first compared with up to ``leaders``
+    nodes of that band's bucket, which joins most of a large group. Those of a
+    bucket that are still apart are then compared with each other, so that many
+    small groups with much text in common are found as well. Every link is
+    checked exactly. ``group_id`` is the group's smallest comment_id.
     """
     comments = comment_nodes(spark, data_dir).where(F.col("kind") == "comment")
     latest = L.latest_by(comments, ["comment_id"], [L.newest_first("fetched_at"), L.newest_first("landed_at"),
@@ -150,16 +150,25 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float =
                                              F.count(F.lit(1)).alias("n")), f"{work}/nodes")
 
     signatures = minhash_signatures(nodes, "id", "words", bands * rows)
-    keyed = stored(signatures.select("id", F.inline(band_keys("sig", bands, rows))), f"{work}/bands")
-    seat = F.pmod(F.xxhash64("id", "band"), F.lit(leaders))
-    heads = keyed.groupBy("band", "key", seat.alias("seat")).agg(F.min("id").alias("other"))
-    pairs = keyed.join(heads, ["band", "key"]).where(F.col("id") != F.col("other")).select(
-        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    keyed = stored(signatures.select("id", F.inline(band_keys("sig", bands, rows))).join(
+        nodes.select("id", F.size("words").alias("size")), "id"), f"{work}/bands")
     texts = nodes.select("id", "words")
-    links = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b").where(
-        jaccard(F.col("left"), F.col("right")) >= threshold).select("a", "b")
 
-    groups = connected_components(spark, links)
+    def links(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+        return stored(pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b").where(
+            jaccard(F.col("left"), F.col("right")) >= threshold).select("a", "b"), f"{work}/{name}")
+
+    seat = F.pmod(F.xxhash64("id", "band"), F.lit(leaders))
+    heads = keyed.groupBy("band", "key", seat.alias("seat")).agg(F.min("id").alias("other"))
+    led = links(keyed.join(heads, ["band", "key"]).where(F.col("id") != F.col("other")), "led")
+    parts = stored(keyed.join(connected_components(spark, led), "id", "left").select(
+        "band", "key", "id", "size", F.coalesce("component", "id").alias("part")), f"{work}/parts")
+    others = parts.toDF("band", "key", "other", "other_size", "other_part")
+    apart = parts.join(others, ["band", "key"]).where(
+        (F.col("id") < F.col("other")) & (F.col("part") != F.col("other_part"))
+        & (F.least("size", "other_size") >= threshold * F.greatest("size", "other_size")))
+    groups = connected_components(spark, led.union(links(apart, "rest")))
     named = stored(nodes.join(groups, "id", "left").select(
         "print", "n", F.coalesce("component", "id").alias("group_id")), f"{work}/named")
     sizes = named.groupBy("group_id").agg(F.sum("n").alias("group_size"))

@@ -52,6 +52,18 @@ def test_comment_groups_against_all_pairs(spark, sf0001):
     assert all(r.group_size == sizes[r.group_id] for r in rows)
 
 
+def test_small_groups_written_from_one_template(spark, sf0001, tmp_path):
+    """Made-up comments: 400 pairs that share 16 words with all others and one more with each other."""
+    shared = " ".join(f"common{i}" for i in range(16))
+    made = [(f"{i:03}{side}", f"{shared} topic{i} {side}{i} {side}{side}{i}") for i in range(400) for side in "ab"]
+    one = comment_nodes(spark, sf0001).where("kind = 'comment'").limit(1)
+    one.drop("comment_id", "body").crossJoin(spark.createDataFrame(made, "comment_id string, body string")).select(
+        one.columns).write.parquet(f"{tmp_path}/comment_nodes.parquet")
+    group = {r.comment_id: r.group_id for r in sketches.near_duplicate_groups(spark, str(tmp_path)).collect()}
+    assert len(group) == 800 and all(c[:3] == g[:3] for c, g in group.items())
+    assert sum(group[f"{i:03}a"] == group[f"{i:03}b"] for i in range(400)) >= 0.9 * 400
+
+
 @pytest.mark.parametrize("report", [comments.orphan_comments, comments.comment_count_reconciliation,
                                     landing.landing_duplicates])
 def test_counting_reports_read_no_comment_text(spark, sf0001, report):
