@@ -61,13 +61,13 @@ _DISGUISE = re.compile(
 _SIGN = re.compile(r"\x20+(at|dot)\x20+", re.IGNORECASE)
 _ODD = {*map(chr, _PLAIN), "\u00ad", "\u200b", "\u200c", "\u200d", "\u2060", "\ufeff"}
 _BRACKET = re.compile(r"[\[({<]\x20*(?:at|@|dot|\.)\x20*[\])}>]", re.IGNORECASE)
-_SPOKEN = {*_DIGITS, "dot"}
+_SPOKEN = re.compile(rf"(?:{'|'.join(_DIGITS)})[\x20,-]*(?:{_NUMBER})|[0-9][\x20,-]*(?:{'|'.join(_DIGITS)})"
+                     r"|\x20dot\x20", re.IGNORECASE)
 
 
 def may_be_disguised(text: str) -> bool:
     """A quick look for anything that :func:`normalise` would rewrite to an effect."""
-    words = text.lower().replace("-", " ").replace(",", " ").split()
-    return (not _SPOKEN.isdisjoint(words) or bool(_BRACKET.search(text))
+    return (bool(_SPOKEN.search(text)) or bool(_BRACKET.search(text))
             or not text.isascii() and not _ODD.isdisjoint(text))
 
 

@@ -184,6 +184,7 @@ def test_disguised_personal_data():
              "ｊｏｅ＠ｅｘａｍｐｌｅ．ｃｏｍ": ("email", "ｊｏｅ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
              "call plus one five five five one two three four five six": (
                  "phone", "plus one five five five one two three four five six"),
+             "call +1 555-five5five-1234": ("phone", "+1 555-five5five-1234"),
              "𝟒𝟏𝟏𝟏 1111 1111 1111": ("card", "𝟒𝟏𝟏𝟏 1111 1111 1111"),
              "host 192 dot 168 dot 1 dot 7": ("ip", "192 dot 168 dot 1 dot 7")}
     for source, (kind, part) in cases.items():
