@@ -103,32 +103,47 @@ class Merger:
         self.pairs, self.made = np.array(sorted(found), np.int64).reshape(-1, 2).T.copy()
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)])
 
-    def ids(self, words: list[bytes]) -> list[list[int]]:
-        """Token ids of each word; each turn merges the best pair of every word that has one."""
-        out = [[self.ranks[w]] if w in self.ranks else _merged_by_heap(w, self.ranks) if len(w) > _LONG else []
-               for w in words]
-        open_words = np.array([i for i, ids in enumerate(out) if not ids and words[i]], np.int64)
-        sizes = np.array([len(words[i]) for i in open_words], np.int64)
-        ids = self.of_byte[np.frombuffer(b"".join(words[i] for i in open_words), np.uint8)]
-        while len(open_words):
-            starts = np.cumsum(sizes) - sizes
-            keys = ids[:-1] * self.size + ids[1:]
-            at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-            best = np.full(len(ids), _NO_RANK << 24)
-            best[:-1] = np.where(self.pairs[at] == keys, self.made[at] << 24, _NO_RANK << 24)
-            best[starts + sizes - 1] = _NO_RANK << 24  # a word's last part has no neighbour in it
-            best = np.minimum.reduceat(best + np.arange(len(ids)), starts)
+    def _ranks_at(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Ranks of the pairs that start at some places."""
+        keys = ids[places] * self.size + ids[places + 1]
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == keys, self.made[at], _NO_RANK)
+
+    def ids(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of each word, 4 bytes each; a turn merges the best pair of every word that has one."""
+        out = [_packed([self.ranks[w]]) if w in self.ranks else
+               _packed(_merged_by_heap(w, self.ranks)) if len(w) > _LONG else b"" for w in words]
+        left = np.array([i for i, ids in enumerate(out) if not ids and words[i]], np.int64)
+        sizes = np.array([len(words[i]) for i in left], np.int64)
+        ids = self.of_byte[np.frombuffer(b"".join(words[i] for i in left), np.uint8)]
+        starts = np.cumsum(sizes) - sizes
+        inner = np.ones(len(ids), bool)
+        inner[starts + sizes - 1] = False  # a word's last part has no neighbour in it
+        ranks = np.full(len(ids), _NO_RANK)
+        ranks[inner] = self._ranks_at(ids, np.flatnonzero(inner))
+        while len(left):
+            best = np.minimum.reduceat((ranks << 24) + np.arange(len(ids)), starts)
             done = best >= _NO_RANK << 24
-            for i in np.flatnonzero(done):
-                out[open_words[i]] = ids[starts[i]:starts[i] + sizes[i]].tolist()
+            for i, a, b in zip(left[done], starts[done], (starts + sizes)[done], strict=True):
+                out[i] = _packed(ids[a:b])
             places = best[~done] & (1 << 24) - 1
             ids[places] = best[~done] >> 24
             keep = np.repeat(~done, sizes)
             keep[places + 1] = False
-            ids, open_words, sizes = ids[keep], open_words[~done], sizes[~done] - 1
+            places = (np.cumsum(keep) - 1)[places]
+            ids, ranks, left, sizes = ids[keep], ranks[keep], left[~done], sizes[~done] - 1
+            starts = np.cumsum(sizes) - sizes
+            last = places == starts + sizes - 1
+            ranks[places[last]] = _NO_RANK
+            changed = np.concatenate([places[~last], places[places > starts] - 1])
+            ranks[changed] = self._ranks_at(ids, changed)
         return out
 
 
+def _packed(ids: list[int] | np.ndarray) -> bytes:
+    return np.asarray(ids, "<i4").tobytes()
+
+
 def _merged_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of a long word, in a time that grows little faster than their length.
 
@@ -160,7 +175,7 @@ def _merged_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[at:stop]] for at, stop in enumerate(end) if stop]
 
 
-def known_strings(texts: DataFrame, ranks: dict[bytes, int], size: int = KNOWN_STRINGS) -> dict[str, list[int]]:
+def known_strings(texts: DataFrame, ranks: dict[bytes, int], size: int = KNOWN_STRINGS) -> dict[str, bytes]:
     """Ids of the ``size`` most frequent space-separated strings of a frame with one text
     column, each taken with the space before it."""
     counts = texts.select(F.explode(F.split(texts.columns[0], " ")).alias("string")).groupBy("string").agg(
@@ -171,47 +186,43 @@ def known_strings(texts: DataFrame, ranks: dict[bytes, int], size: int = KNOWN_S
                                  F.lit(WORD_PATTERN.replace("White_Space", "IsWhite_Space")), 0)
     spread = top.repartition(texts.sparkSession.sparkContext.defaultParallelism)
     held = spread.select("string", F.flatten(F.transform(words, lambda w: folded_ids(w, ranks))).alias("ids")).toArrow()
-    return dict(zip(held["string"].to_pylist(), held["ids"].to_pylist(), strict=True))
+    return {r["string"]: _packed(r["ids"]) for r in held.to_pylist()}
 
 
-def token_encoder(ranks: dict[bytes, int], known: dict[str, list[int]]):
+def token_encoder(ranks: dict[bytes, int], known: dict[str, bytes]):
     """A function from a text column to the list of its token ids (null and empty: none)."""
     words, cut, merger = regex.compile(WORD_PATTERN), regex.compile(_CUT), Merger(ranks)
-    recent: dict[str, list[int]] = {}
+    held = dict(known)  # ids of strings with a space before them
 
-    def learn(strings: set[str]) -> None:
-        """Put the ids of further strings into ``recent``."""
+    def ids_of(strings: list[str]) -> Iterator[bytes]:
         parts = [words.findall(string) for string in strings]
-        distinct = list({word for part in parts for word in part})
+        distinct = list(set(chain.from_iterable(parts)))
         ids = dict(zip(distinct, merger.ids([word.encode() for word in distinct]), strict=True))
-        recent.update((string, list(chain.from_iterable(map(ids.__getitem__, part))))
-                      for string, part in zip(strings, parts, strict=True))
+        return (b"".join(map(ids.__getitem__, part)) for part in parts)
 
-    def encoded(texts: list[str]) -> Iterator[np.ndarray]:
-        if len(recent) >= REMEMBERED:
-            recent.clear()
-        # The first string of a text has no space before it, and so has an entry of its own.
+    def encoded(texts: list[str]) -> Iterator[bytes]:
+        if len(held) >= len(known) + REMEMBERED:
+            held.clear()
+            held.update(known)
         cuts = [cut.split(text) for text in texts]
-        strings = {" " + string for _, *others in cuts for string in others if string not in known}
-        strings.update(first for first, *_ in cuts)
-        learn({string for string in strings if string not in recent})
-        for first, *others in cuts:
-            ids = list(recent[first])
-            for string in others:
-                ids += known.get(string) or recent[" " + string]
-            yield np.array(ids, np.int32)
+        starts = ids_of([strings.pop(0) for strings in cuts])
+        new = list(set(chain.from_iterable(cuts)).difference(held))
+        held.update(zip(new, ids_of([" " + string for string in new]), strict=True))
+        return (start + b"".join(map(held.__getitem__, strings)) for start, strings in zip(starts, cuts, strict=True))
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        lists: list[np.ndarray] = []
-        held, size = [], 0
-        for text in texts.to_pylist():
-            held.append(text or "")
-            size += len(held[-1])
+        lists: list[bytes] = []
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text.as_py() or "")
+            size += len(waiting[-1])
             if size >= TOGETHER:
-                lists += encoded(held)
-                held, size = [], 0
-        return pa.array([*lists, *encoded(held)], pa.list_(pa.int32()))
+                lists += encoded(waiting)
+                waiting, size = [], 0
+        lists += encoded(waiting)
+        ends = np.cumsum([0, *map(len, lists)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(lists), "<i4")))
 
     return encode
 

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -58,6 +59,6 @@ def test_null_texts_and_empty_tables(spark, ranks):
 
 
 def test_a_very_long_word(ranks):
-    ids = bytepairs.Merger(ranks).ids([b"7" * 200_000])[0]
+    ids = np.frombuffer(bytepairs.Merger(ranks).ids([b"7" * 200_000])[0], "<i4").tolist()
     pieces = {rank: piece for piece, rank in ranks.items()}
     assert b"".join(map(pieces.__getitem__, ids)) == b"7" * 200_000
