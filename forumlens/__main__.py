@@ -15,11 +15,11 @@ import argparse
 import inspect
 import sys
 
-from forumlens.plans import (classification, collections, comments, landing, listings, scoring,
-                             sketches, state, threads)
+from forumlens.plans import (authors, classification, collections, comments, landing, listings, moderation,
+                             reposts, scoring, selection, sketches, state, threads)
 
-MODULES = (classification, collections, comments, landing, listings, scoring, sketches, state,
-           threads)
+MODULES = (authors, classification, collections, comments, landing, listings, moderation, reposts, scoring,
+           selection, sketches, state, threads)
 
 
 def jobs() -> dict[str, object]:

@@ -1,7 +1,7 @@
 """Reference SQL for DuckDB, one constant per job, named for what it computes.
 
 Each statement reads the landed tables registered as views under their own
-names (listings, comment_nodes, annotated_tweets) and states the job's result
+names (listings, comment_nodes, annotated_tweets and so on) and states the job's result
 independently of the Spark code, with windows, recursive CTEs and plain
 grouping. The tests run both and compare the rows.
 """
@@ -926,6 +926,105 @@ FROM chain c JOIN pred p ON p.key = c.comment_id
 GROUP BY c.post_id, p.target
 """
 
+DAILY_MODERATION_RUN = f"""
+WITH {naive_bayes_model()},
+v AS (SELECT comment_id, body, fetched_at, landed_at, feed, snapshot_date,
+             CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landed_on
+      FROM comment_nodes WHERE kind = 'comment' AND body IS NOT NULL),
+bodies AS (SELECT DISTINCT body AS key FROM v),
+body_terms AS (
+  SELECT key, term FROM (SELECT key, unnest({TOKENS.format(col="key")}) AS term FROM bodies)
+  WHERE term NOT IN {STOP_LIST}),
+{class_scores("bodies", "body_terms")},
+days AS (SELECT landed_on, row_number() OVER (ORDER BY landed_on) AS i FROM (SELECT DISTINCT landed_on FROM v)),
+st AS (SELECT d.i, v.comment_id, v.body FROM days d JOIN v ON v.landed_on <= d.landed_on
+       QUALIFY row_number() OVER (PARTITION BY d.i, v.comment_id
+         ORDER BY v.fetched_at DESC, v.landed_at DESC, v.feed DESC, v.snapshot_date DESC) = 1),
+fl AS (SELECT i, comment_id, target, body, (prediction = 1 AND body NOT IN {GONE})::INT AS flag
+       FROM st JOIN pred ON pred.key = st.body)
+SELECT d.landed_on, a.target, count(*) FILTER (WHERE b.comment_id IS NULL) AS n_new,
+       count(*) FILTER (WHERE b.body != a.body) AS n_changed,
+       count(*) FILTER (WHERE a.flag = 1 AND coalesce(b.flag, 0) = 0) AS n_raised,
+       count(*) FILTER (WHERE a.flag = 0 AND b.flag = 1) AS n_cleared, sum(a.flag)::BIGINT AS n_flagged
+FROM fl a JOIN days d USING (i) LEFT JOIN fl b ON b.i = a.i - 1 AND b.comment_id = a.comment_id AND b.target = a.target
+GROUP BY ALL
+"""
+
+LABELLING_SAMPLE = COMMENT_SCORES + f""",
+el AS (SELECT sc.target, sc.comment_id, sc.post_id, ct.body, least(floor(sc.probability * 10), 9)::INT AS band,
+              sc.probability
+       FROM sc JOIN ct ON ct.key = sc.comment_id
+       WHERE ct.body NOT IN {GONE} AND regexp_matches(ct.body, '[^\\s]'))
+SELECT target, comment_id, post_id, body, band, probability, n / least(n, 50) AS weight
+FROM (SELECT *, count(*) OVER (PARTITION BY target, band) AS n,
+             row_number() OVER (PARTITION BY target, band ORDER BY md5('42:' || comment_id)) AS place FROM el)
+WHERE place <= 50
+"""
+
+REPEAT_OFFENDERS = f"""
+WITH {naive_bayes_model()},
+lv AS (SELECT comment_id, body IN {GONE} AS gone FROM comment_nodes WHERE kind = 'comment'
+       QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY fetched_at DESC, landed_at DESC, feed DESC) = 1),
+tx AS (SELECT comment_id AS key, post_id, created, body FROM comment_nodes
+       WHERE kind = 'comment' AND body IS NOT NULL AND body NOT IN {GONE}
+       QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY fetched_at DESC, landed_at DESC, feed DESC) = 1),
+tx_terms AS (
+  SELECT key, term FROM (SELECT key, unnest({TOKENS.format(col="body")}) AS term FROM tx)
+  WHERE term NOT IN {STOP_LIST}),
+{class_scores("tx", "tx_terms")}
+SELECT a.author, p.target, count(*) AS n_scored, count(*) FILTER (WHERE prediction = 1) AS n_flagged,
+       count(*) FILTER (WHERE prediction = 1) / count(*) AS flagged_share,
+       count(DISTINCT tx.post_id) FILTER (WHERE prediction = 1) AS n_posts,
+       count(*) FILTER (WHERE prediction = 1 AND lv.gone) AS n_gone,
+       min(to_timestamp(tx.created)) FILTER (WHERE prediction = 1) AS first_flagged,
+       max(to_timestamp(tx.created)) FILTER (WHERE prediction = 1) AS last_flagged
+FROM pred p JOIN tx USING (key) JOIN lv ON lv.comment_id = p.key JOIN comment_authors a ON a.comment_id = p.key
+WHERE a.author IS NOT NULL
+GROUP BY ALL HAVING count(*) FILTER (WHERE prediction = 1) >= 2
+"""
+
+CLASSIFIER_DRIFT = f"""
+WITH {naive_bayes_model()},
+dt AS (SELECT comment_id AS key, body,
+              CAST(date_trunc('week', to_timestamp(created) AT TIME ZONE 'UTC') AS DATE) AS week
+       FROM comment_nodes WHERE kind = 'comment' AND body IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY comment_id
+                                  ORDER BY fetched_at DESC, landed_at DESC, post_id DESC, body DESC) = 1),
+held AS (SELECT 'held' || id AS key, tweet AS body FROM lab WHERE bucket >= 80),
+both_texts AS (SELECT key, body FROM dt UNION ALL SELECT key, body FROM held),
+all_terms AS (
+  SELECT key, term FROM (SELECT key, unnest({TOKENS.format(col="body")}) AS term FROM both_texts)
+  WHERE term NOT IN {STOP_LIST}),
+{class_scores("both_texts", "all_terms")},
+cov AS (SELECT dt.week, count(v.term) / count(*) AS share
+        FROM all_terms t JOIN dt USING (key) LEFT JOIN vocab v ON v.term = t.term GROUP BY ALL)
+SELECT dt.week, p.target, count(*) AS n_comments, avg(p.probability) AS mean_probability,
+       any_value(cov.share) AS term_coverage,
+       (SELECT avg(q.probability) FROM pred q JOIN held USING (key) WHERE q.target = p.target) AS heldout_probability,
+       (SELECT count(v.term) / count(*) FROM all_terms t JOIN held USING (key) LEFT JOIN vocab v ON v.term = t.term)
+         AS heldout_coverage
+FROM pred p JOIN dt USING (key) LEFT JOIN cov ON cov.week IS NOT DISTINCT FROM dt.week
+GROUP BY ALL
+"""
+
+REPOST_SPREAD = """
+WITH rows_of_both AS (SELECT * FROM listings UNION ALL BY NAME SELECT * FROM sharing_listings),
+p AS (SELECT id, title, url, subreddit, created FROM rows_of_both
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, landed_at DESC, feed) = 1),
+m AS (SELECT 'title' AS match_kind, trim(regexp_replace(lower(title), '\\s+', ' ', 'g')) AS match_value, * FROM p
+      UNION ALL SELECT 'link', url, * FROM p),
+near AS (SELECT a.match_kind, a.id, a.match_value, a.subreddit, a.created,
+                count(DISTINCT b.subreddit) AS n_communities, min(b.created) AS earliest
+         FROM m a JOIN m b ON a.match_kind = b.match_kind AND a.match_value = b.match_value
+                          AND b.created BETWEEN a.created - 604800 AND a.created + 604800
+         WHERE trim(a.match_value) != '' GROUP BY ALL)
+SELECT match_kind, id, match_value, subreddit, to_timestamp(created) AS created_utc, n_communities,
+       (created - earliest) / 3600 AS lag_hours,
+       (SELECT min(listing_pos) FROM rows_of_both r WHERE r.id = near.id AND r.feed = near.subreddit) AS best_pos,
+       (SELECT min(listing_pos) FROM rows_of_both r WHERE r.id = near.id AND r.feed = 'all') AS best_all_pos
+FROM near WHERE n_communities >= 2
+"""
+
 ALL = {
     name.lower(): value for name, value in dict(globals()).items()
     if name.isupper() and isinstance(value, str) and name not in {

@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-VIEWS = ("listings", "comment_nodes", "annotated_tweets")
+VIEWS = ("listings", "comment_nodes", "annotated_tweets", "comment_authors", "sharing_listings")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
