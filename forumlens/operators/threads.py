@@ -77,7 +77,9 @@ def resolve_ancestry(spark: SparkSession, nodes: DataFrame, work_dir: str,
     recs = settled
     done = F.col("state") == "done"
     return recs.select(
-        "comment_id", "post_id", "parent_id", F.col("path").alias("ancestors"),
+        "comment_id", "post_id", "parent_id",
+        # A chain into a loop may have gone round it several times.
+        F.when(done, F.col("path")).otherwise(F.array_distinct("path")).alias("ancestors"),
         F.when(done, F.size("path") + 1).cast("int").alias("depth"),
         F.when(done, F.when(F.size("path") == 0, F.col("comment_id"))
          .otherwise(F.element_at("path", -1))).alias("root_id"))

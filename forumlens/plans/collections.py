@@ -148,12 +148,11 @@ def load_once(store: Store, collection: str, df: DataFrame, key: str) -> None:
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write comments as header CSV (twice, replacing) and read them back."""
+    """Publish comments as header CSV, in place of an earlier version, and read them back."""
     rows = comment_nodes(spark, data_dir).select("comment_id", "post_id", "kind", "body")
     path = f"{new_work_dir(spark, 'csv_sink')}/comments"
-    csv_files.write_csv(rows, path)
-    csv_files.write_csv(rows, path)
-    return csv_files.read_csv_strings(spark, path)
+    csv_files.publish_csv(rows, path)
+    return csv_files.read_published(spark, path)
 
 
 def snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from forumlens.functions.timefmt import (instant, utc_date, utc_offset_minutes,
 from forumlens.functions.urls import host
 from forumlens.operators import landings as L
 from forumlens.session import new_work_dir
+from forumlens.sources.collections import rebalanced
 from forumlens.sources.tables import listings as load_listings
 
 TOP_N = 25
@@ -199,7 +200,7 @@ def listing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     ]))
     checked = rows.withColumn("failed_rules", failed)
     work = new_work_dir(spark, "listing_validation")
-    checked.where(F.size("failed_rules") == 0).drop("failed_rules").write.partitionBy(
+    rebalanced(checked.where(F.size("failed_rules") == 0).drop("failed_rules"), L.FEED_DAY).write.partitionBy(
         "snapshot_date", "feed").parquet(f"{work}/posts")
     (checked.where(F.size("failed_rules") > 0)
         .select("*", F.explode("failed_rules").alias("rule")).drop("failed_rules")

@@ -17,6 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows of a stored partition together, so that it gets one file unless it is large.
+
+    Adaptive execution joins small partitions in a task and splits those above its
+    advisory size.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
+
+
 class Store:
     """A database of collection and snapshot tables under ``location``."""
 
@@ -68,7 +77,7 @@ class Store:
             missing = [f for f in current.fields if f.name not in df.columns]
             df = df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})
             df = df.select(*current.fieldNames())
-        writer = df.write.mode("append").format("parquet")
+        writer = (rebalanced(df, partition_by) if partition_by else df).write.mode("append").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.table(collection))
@@ -122,7 +131,7 @@ def rows_to_documents(df: DataFrame, key_col: str) -> DataFrame:
 
 def export_json_lines(df: DataFrame, path: str, partition_col: str) -> None:
     """Write JSON lines, one folder per value of ``partition_col``, keeping nulls."""
-    df.write.option("ignoreNullFields", False).partitionBy(partition_col).json(path)
+    rebalanced(df, [partition_col]).write.option("ignoreNullFields", False).partitionBy(partition_col).json(path)
 
 
 def scan_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Header CSV files, as the daily landing writes and reads them."""
+"""Header CSV files, as the daily landing writes and reads them, and published tables of them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
-# Target folders this process has written; only these may be replaced.
-_WRITTEN: set[str] = set()
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
@@ -20,17 +21,45 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write header CSV with no index column.
+    """Write header CSV with no index column to a new folder.
 
-    Writing again to a folder this run wrote replaces it, so a rerun leaves
-    exactly one copy; any other existing folder is refused rather than
-    overwritten. Quotes inside fields are doubled and surrounding spaces are
-    kept as they are (Spark's writer trims them by default).
+    An existing folder is refused. Quotes inside fields are doubled and surrounding
+    spaces are kept as they are (Spark's writer trims them by default).
     """
-    key = path.rstrip("/")
-    mode = "overwrite" if key in _WRITTEN else "errorifexists"
-    (df.write.mode(mode).option("header", True)
+    (df.write.mode("errorifexists").option("header", True)
        .option("quote", '"').option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
-    _WRITTEN.add(key)  # only now: a folder that was refused is not ours
+
+
+def _newest(spark: SparkSession, target: str) -> Row | None:
+    """Number and folder of the version that was published last."""
+    try:
+        versions = spark.read.schema("number long, folder string").json(f"{target.rstrip('/')}/versions")
+    except AnalysisException:  # nothing was published there yet
+        return None
+    return versions.orderBy(F.desc("number"), F.desc("folder")).first()
+
+
+def publish_csv(df: DataFrame, target: str) -> None:
+    """Make ``df`` the content of ``target``, in place of whatever was there.
+
+    Each call writes a folder of its own below ``target`` and then adds it to the list of
+    versions, of which readers take the newest. So any process can replace the content,
+    readers never see half of it, and nothing is removed, neither earlier versions nor
+    files that others put there.
+    """
+    spark, root = df.sparkSession, target.rstrip("/")
+    before = _newest(spark, target)
+    folder = f"data-{uuid.uuid4().hex[:12]}"
+    write_csv(df, f"{root}/{folder}")
+    spark.createDataFrame([(before["number"] + 1 if before else 1, folder)], "number long, folder string").coalesce(
+        1).write.mode("append").json(f"{root}/versions")
+
+
+def read_published(spark: SparkSession, target: str) -> DataFrame:
+    """The newest content published at ``target``, as nullable strings."""
+    newest = _newest(spark, target)
+    if newest is None:
+        raise FileNotFoundError(f"nothing was published at {target}")
+    return read_csv_strings(spark, f"{target.rstrip('/')}/{newest['folder']}")

@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from forumlens.sources.collections import Store
+from forumlens.sources.collections import Store, rebalanced
 
 PARTITIONS = ["snapshot_date", "feed"]
 
@@ -47,7 +47,7 @@ def write_feed_days(store: Store, name: str, df: DataFrame) -> None:
     table = store.table(name)
     cols = store.spark.table(table).columns
     with dynamic_partition_overwrite(df.sparkSession):
-        df.select(*cols).write.insertInto(table, overwrite=True)
+        rebalanced(df.select(*cols), PARTITIONS).write.insertInto(table, overwrite=True)
 
 
 def replace_feed_day(store: Store, name: str, df: DataFrame, feed: str,

@@ -5,6 +5,8 @@ import datetime as dt
 import itertools
 import json
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
@@ -111,11 +113,39 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     df = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "k string, v string")
     path = f"{new_work_dir(spark, 'csv_test')}/out"
     csv_files.write_csv(df, path)
-    csv_files.write_csv(df, path)
     back = csv_files.read_csv_strings(spark, path)
     assert _rows(back) == _rows(df)
 
 
+def test_publishing_replaces_what_other_processes_left(spark):
+    path = f"{new_work_dir(spark, 'csv_test')}/out"
+    theirs = spark.createDataFrame([("theirs",)], "v string")
+    theirs.write.option("header", True).csv(f"{path}/theirs")
+    with pytest.raises(FileNotFoundError):
+        csv_files.read_published(spark, path)
+    for i in range(3):
+        df = spark.createDataFrame([(f"version {i}",)] * (3 - i), "v string")
+        csv_files.publish_csv(df, path)
+        assert _rows(csv_files.read_published(spark, path)) == _rows(df)
+    program = ("import sys; from forumlens.session import build_session; from forumlens.sources import csv_files; "
+               "spark = build_session('local[1]', 1); "
+               "csv_files.publish_csv(spark.createDataFrame([('second process',)], 'v string'), sys.argv[1]); spark.stop()")
+    subprocess.run([sys.executable, "-c", program, path], check=True, timeout=180, capture_output=True)
+    assert [r.v for r in csv_files.read_published(spark, path).collect()] == ["second process"]
+    assert _rows(csv_files.read_csv_strings(spark, f"{path}/theirs")) == _rows(theirs)
+
+
+def test_a_feed_day_is_one_file(spark, sf001):
+    rows = listings(spark, sf001).select("id", "feed", "snapshot_date").repartition(16).cache()
+    store = Store(spark, new_work_dir(spark, "one_file"))
+    snapshots.create_snapshot_table(store, "posts", rows.schema)
+    snapshots.write_feed_days(store, "posts", rows)
+    store.append("appended", rows, partition_by=["snapshot_date"])
+    for table, key in (("posts", ["feed", "snapshot_date"]), ("appended", ["snapshot_date"])):
+        files = store.read(table).select(*key, F.input_file_name().alias("file")).distinct()
+        assert files.count() == rows.select(*key).distinct().count()
+
+
 def test_csv_refuses_a_folder_it_did_not_write(spark):
     path = f"{new_work_dir(spark, 'csv_test')}/theirs"
     theirs = spark.createDataFrame([("kept",)], "v string")
@@ -143,7 +173,8 @@ def test_json_export_and_documents_round_trip(spark, odd):
 def test_ancestry_matches_brute_force(spark):
     # A made-up forest: a deep chain, a reply to an unknown parent, and a loop.
     edges = {"a": None, "b": "a", "c": "b", "d": "c", "e": "a", "f": "zz", "g": "f",
-             "h": "i", "i": "h", "j": None, "k": "j"}
+             "h": "i", "i": "h", "j": None, "k": "j",
+             "l": "m", "m": "n", "n": "l", "o": "l", "p": "o", "q": "p", "r": "q"}
     nodes = spark.createDataFrame([(k, "p", v) for k, v in edges.items()],
                                   "comment_id string, post_id string, parent_id string")
     got = {r.comment_id: (r.depth, r.root_id, sorted(r.ancestors))
@@ -163,8 +194,7 @@ def test_ancestry_matches_brute_force(spark):
         depth, root, path = walk(n)
         assert got[n][0] == depth, n
         assert got[n][1] == root, n
-        if depth is not None:
-            assert got[n][2] == path, n
+        assert got[n][2] == [p for p in path if p != n], n
 
 
 def _words(text):
