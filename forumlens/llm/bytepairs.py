@@ -20,7 +20,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,7 +189,7 @@ def known_strings(texts: DataFrame, ranks: dict[bytes, int], size: int = KNOWN_S
 
 
 def token_encoder(ranks: dict[bytes, int], known: dict[str, bytes]):
-    """A function from a text column to the list of its token ids (null and empty: none)."""
+    """A function from a text column to its packed token ids (null and empty: none)."""
     words, cut, merger = regex.compile(WORD_PATTERN), regex.compile(_CUT), Merger(ranks)
     held = dict(known)  # ids of strings with a space before them
 
@@ -210,62 +209,44 @@ def token_encoder(ranks: dict[bytes, int], known: dict[str, bytes]):
         held.update(zip(new, ids_of([" " + string for string in new]), strict=True))
         return (start + b"".join(map(held.__getitem__, strings)) for start, strings in zip(starts, cuts, strict=True))
 
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    @F.arrow_udf(T.BinaryType())
     def encode(texts: pa.Array) -> pa.Array:
-        lists: list[bytes] = []
+        ids: list[bytes] = []
         waiting, size = [], 0
         for text in texts:
             waiting.append(text.as_py() or "")
             size += len(waiting[-1])
             if size >= TOGETHER:
-                lists += encoded(waiting)
+                ids += encoded(waiting)
                 waiting, size = [], 0
-        lists += encoded(waiting)
-        ends = np.cumsum([0, *map(len, lists)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(lists), "<i4")))
+        return pa.array([*ids, *encoded(waiting)], pa.binary())
 
     return encode
 
 
-def _byte_ranges(ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of a column of lists, and where each list's ids start (with the end of the last)."""
-    ids = pc.fill_null(ids, []) if ids.null_count else ids
-    offsets = ids.offsets.to_numpy()
-    return ids.values.to_numpy()[offsets[0]:offsets[-1]], offsets - offsets[0]
-
-
-def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Consecutive byte ranges as a binary column."""
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [
-        None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]).cast(pa.binary())
-
-
 def token_decoder(ranks: dict[bytes, int]):
-    """A function from a column of token ids to the bytes they stand for, piece after piece."""
+    """A function from a column of packed token ids to the bytes they stand for, piece after piece."""
     pieces: list[bytes | None] = [None] * (max(ranks.values(), default=-1) + 1)
     for piece, rank in ranks.items():
         pieces[rank] = piece
 
     @F.arrow_udf(T.BinaryType())
     def decode(ids: pa.Array) -> pa.Array:
-        flat, starts = _byte_ranges(ids)
-        taken = pa.array(pieces, pa.large_binary()).take(pa.array(flat))
-        ends = np.frombuffer(taken.buffers()[1], np.int64)[taken.offset:taken.offset + len(taken) + 1]
-        data = np.frombuffer(taken.buffers()[2] or b"", np.uint8) if len(taken) else np.zeros(0, np.uint8)
-        return _binary(data, ends[starts] if len(taken) else starts)
+        table = pa.array(pieces, pa.binary())
+        out = []
+        for packed in ids:
+            taken = table.take(pa.array(np.frombuffer(packed.as_py() or b"", "<i4")))
+            out.append(b"".join(buffer for buffer in taken.buffers()[2:] if buffer))
+        return pa.array(out, pa.binary())
 
     return decode
 
 
-@F.arrow_udf(T.BinaryType())
-def id_bytes(ids: pa.Array) -> pa.Array:
-    """Token ids as little-endian unsigned 32-bit integers, one after another."""
-    flat, starts = _byte_ranges(ids)
-    return _binary(flat.astype("<u4").view(np.uint8), starts * 4)
-
-
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
-    """Add the token ids of every whole text as column ``ids``; null and empty texts have none."""
+    """Add the token ids of every whole text as column ``ids``; null and empty texts have none.
+
+    Ids are packed one after another as little-endian unsigned 32-bit integers.
+    """
     return docs.withColumn(ids, token_encoder(ranks, known_strings(docs.select(text), ranks))(F.col(text)))
 
 
@@ -279,5 +260,5 @@ def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None =
     ranks = read_ranks(spark, ranks_path or f"file://{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
     encoded = encode_texts(load_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
     return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(id_bytes("ids"), 256).alias("ids_sha256"),
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(token_decoder(ranks)("ids"), 256).alias("decoded_sha256"))

@@ -36,13 +36,11 @@ def test_ids_equal_those_of_the_library(spark, ranks, library):
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, word string")
     encoded = bytepairs.encode_texts(docs.repartition(4), ranks)
-    rows = encoded.select("doc_id", "ids", bytepairs.token_decoder(ranks)("ids").alias("back"),
-                          bytepairs.id_bytes("ids").alias("bytes")).collect()
+    rows = encoded.select("doc_id", "ids", bytepairs.token_decoder(ranks)("ids").alias("back")).collect()
     assert len(rows) == len(texts)
     for r in rows:
-        assert r.ids == library.encode_ordinary(texts[r.doc_id])
+        assert np.frombuffer(r.ids, "<u4").tolist() == library.encode_ordinary(texts[r.doc_id])
         assert bytes(r.back) == texts[r.doc_id].encode()
-        assert bytes(r.bytes) == b"".join(i.to_bytes(4, "little") for i in r.ids)
 
 
 def test_fold_over_bytes_equals_the_library(spark, ranks, library):
@@ -54,7 +52,7 @@ def test_fold_over_bytes_equals_the_library(spark, ranks, library):
 
 def test_null_texts_and_empty_tables(spark, ranks):
     docs = spark.createDataFrame([(1, None), (1, None)], "doc_id long, text string")
-    assert [r.ids for r in bytepairs.encode_texts(docs, ranks).collect()] == [[], []]
+    assert [r.ids for r in bytepairs.encode_texts(docs, ranks).collect()] == [b"", b""]
     assert bytepairs.encode_texts(docs.limit(0), ranks).count() == 0
 
 
