@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def reply_pairs(comments: DataFrame, authors: DataFrame) -> DataFrame:
         F.col("author").alias("sender"), "receiver").agg(F.count("*").alias("n"))
 
 
-def influence(spark: SparkSession, pairs: DataFrame, authors: DataFrame, precision: float = 1e-10) -> DataFrame:
+def influence(spark: SparkSession, pairs: DataFrame, authors: DataFrame, precision: float = 1e-9) -> DataFrame:
     """Each author's share of all influence: (author, influence), summing to 1.
 
     Authors pass on ``DAMPING`` of their influence to those they reply to, in proportion to their
@@ -43,17 +45,17 @@ def influence(spark: SparkSession, pairs: DataFrame, authors: DataFrame, precisi
     sent = pairs.groupBy("sender").agg(F.sum("n").alias("sent"))
     shares = stored(pairs.join(sent, "sender").select(
         "sender", "receiver", (DAMPING * F.col("n") / F.col("sent")).alias("share")), f"{work}/shares")
-    now = authors.select("author", F.lit(1.0).alias("passed"), F.lit(1.0).alias("total"))
+    now = stored(authors.select("author", F.lit(1.0).alias("passed"), F.lit(1.0).alias("total")), f"{work}/0")
     turn = 0
     while True:
         turn += 1
-        for _ in range(STEPS):
-            arrived = now.where("passed > 0").join(shares, F.col("author") == F.col("sender")).groupBy(
-                F.col("receiver").alias("author")).agg(F.sum(F.col("passed") * F.col("share")).alias("arrived"))
-            now = now.join(arrived, "author", "left").select(
-                "author", F.coalesce("arrived", F.lit(0.0)).alias("passed"),
-                (F.col("total") + F.coalesce("arrived", F.lit(0.0))).alias("total"))
-        now = stored(now, f"{work}/{turn}")
+        passed, parts = now.select("author", "passed"), [now.select("author", F.lit(0.0).alias("passed"), "total")]
+        for step in range(1, STEPS + 1):
+            passed = passed.join(shares, F.col("author") == F.col("sender")).groupBy(
+                F.col("receiver").alias("author")).agg(F.sum(F.col("passed") * F.col("share")).alias("passed"))
+            parts.append(passed.select("author", F.col("passed") if step == STEPS else F.lit(0.0), "passed"))
+        now = stored(reduce(DataFrame.union, parts).groupBy("author").agg(
+            F.sum("passed").alias("passed"), F.sum("total").alias("total")), f"{work}/{turn}")
         sums = now.agg(F.sum("passed").alias("passed"), F.sum("total").alias("total")).first()
         if not sums["total"] or sums["passed"] * DAMPING / (1 - DAMPING) <= precision * sums["total"]:
             return now.select("author", (F.col("total") / F.lit(sums["total"] or 1.0)).alias("influence"))
