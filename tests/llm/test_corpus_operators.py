@@ -98,7 +98,24 @@ def test_lightly_edited_lines_are_found_as_by_brute_force(spark):
     assert removed <= repeated and len(removed) >= 0.99 * len(repeated) > 200
 
 
+def test_crowded_blocks_and_clashing_columns(spark):
+    """Hundreds of variants of one made-up line, in a table that uses likely helper names."""
+    base = text(77, 60).split()
+    rows = [(i, " ".join(base[:i % 60] + [f"edit{i}"] + base[i % 60 + 1:]), "kept", i) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string, _lines long")
+    left = lines.remove_repeated_lines(docs)
+    assert left.columns[:4] == docs.columns
+    assert by_id(left.where("lines_removed = 0"), "_id", "_lines") == {0: ("kept", 0)}
+    assert lines.remove_repeated_lines(docs.limit(0)).count() == 0
+
+
 def test_edit_distance():
+    """The quick bound never exceeds the distance; the lines are random letters."""
+    rng = random.Random(4)
+    pairs = [["".join(rng.choices("abcde \u00e9", k=rng.randrange(40))) for _ in range(2)] for _ in range(300)]
+    pairs += [[a, a[:5] + "x" + a[6:]] for a, _ in pairs]
+    bound = lines.fewest_edits([a for a, _ in pairs], [b for _, b in pairs])
+    assert all(x <= lines.edit_distance(a, b) for x, (a, b) in zip(bound, pairs, strict=True)) and bound.max() > 5
     assert lines.edit_distance("kitten", "sitting") == 3 and lines.edit_distance("", "ab") == 2
 
 
@@ -194,6 +211,13 @@ def test_disguised_personal_data():
     assert personal.find_personal("10.0.0.256 and 9.9.9.9")[0] == [("ip", 15, 22)]
 
 
+def test_long_runs_take_linear_time():
+    """A megabyte of digits, and of blanks beside a made-up disguise; quadratic time would be hours."""
+    assert personal.find_personal("7" * 1_000_000) == ([], [])
+    found = personal.find_personal("jo [at]  [dot] x" + " " * 1_000_000 + "jo [at] mail [dot] example")[1]
+    assert [kind for kind, _, _ in found] == ["email"]
+
+
 def test_personal_data_report(spark, tmp_path):
     """All identifiers here are made up for the test."""
     rows = [(1, "a@b.example, 10.1.2.3 and c@d.example"), (2, None), (3, "ü jo at mail dot org")]
@@ -217,6 +241,17 @@ def test_quality_shrinks_sparse_sites(odd_docs, spark):
     assert quality.site_quality(docs, weights).where("keep is not null").count() == odd_docs.count()
 
 
+def test_own_evidence_counts_once(spark):
+    """A document alone on its host is judged as its text alone suggests."""
+    texts = [text(i) + (" rotten" if i % 4 == 0 else "") for i in range(200)]
+    weights = quality.fit_logistic(pa.array(texts), np.array([i % 4 == 0 for i in range(200)], float))
+    docs = spark.createDataFrame([(i, t, "lone" if i == 0 else f"h{i % 3}", "p") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, host string, path string")
+    found = by_id(quality.site_quality(docs, weights), "text_bad", "bad")
+    assert found[0][1] == pytest.approx(found[0][0], abs=1e-3)
+    assert quality.site_quality(docs.limit(0), weights).count() == 0
+
+
 def test_pipeline_keeps_columns(spark, odd_docs, tmp_path):
     bench = spark.createDataFrame([(1, text(20))], "item_id long, text string")
     bench.write.parquet(str(tmp_path / "benchmark.parquet"))
