@@ -24,7 +24,8 @@ from forumlens.sources.tables import load_table
 KINDS = ("email", "ip", "card", "phone")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A run of digits is tried from its start only, so that a long one takes linear time.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -54,8 +55,8 @@ _SPOKEN_ENDS = "com|org|net|edu|gov|mil|info|biz|io|ai|app|dev|eu|uk|us|ca|au|nz
 _DISGUISE = re.compile(
     rf"(?P<digits>(?<![a-z0-9])(?:{_NUMBER})(?:[\x20,-]*(?:{_NUMBER}))+(?![a-z]))"
     rf"|(?P<gap>[{_GAPS}]+)"
-    r"|(?P<at>\x20*[\[({<]\x20*(?:at|@)\x20*[\])}>]\x20*)"
-    r"|(?P<dot>\x20*[\[({<]\x20*(?:dot|\.)\x20*[\])}>]\x20*|(?<=[0-9])\x20+dot\x20+(?=[0-9]))"
+    r"|(?P<at>(?:(?<!\x20)\x20++)?[\[({<]\x20*(?:at|@)\x20*[\])}>]\x20*)"
+    r"|(?P<dot>(?:(?<!\x20)\x20++)?[\[({<]\x20*(?:dot|\.)\x20*[\])}>]\x20*|(?<=[0-9])\x20+dot\x20+(?=[0-9]))"
     r"|(?P<address>(?<![a-z0-9._%+-])[a-z0-9._%+-]+(?:\x20+at\x20+|@)[a-z0-9-]+"
     r"(?:(?:\x20+dot\x20+|\.)[a-z0-9-]+)*\x20+dot\x20+" + rf"(?:{_SPOKEN_ENDS})\b)", re.IGNORECASE)
 _SIGN = re.compile(r"\x20+(at|dot)\x20+", re.IGNORECASE)
