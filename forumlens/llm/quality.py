@@ -87,7 +87,7 @@ def shrunk_shares(sums: DataFrame, group: list[str], prior) -> DataFrame:
     ``sums`` holds one row per group: its columns, ``n`` and ``bad``, the number
     of documents and the sum of their probabilities; ``prior`` is a column.
 
-    Returns the group's columns and ``share``. The prior counts as much as
+    Returns the group's columns, ``share`` and ``strength``. The prior counts as much as
     ``s`` documents, where ``s`` fits the spread that shares show between groups
     beyond what their numbers of documents explain.
     """
@@ -98,15 +98,16 @@ def shrunk_shares(sums: DataFrame, group: list[str], prior) -> DataFrame:
                       F.sum(noise).alias("chance"), F.sum(F.col("n") * noise).alias("whole")).first()
     beyond = max((spread["seen"] or 0) - (spread["chance"] or 0), 1e-9)
     strength = min(max((spread["whole"] or 0) / beyond, 1.0), 1e6)
-    return sums.select(*group, ((F.col("bad") + strength * F.col("prior")) / (F.col("n") + strength)).alias("share"))
+    return sums.select(*group, ((F.col("bad") + strength * F.col("prior")) / (F.col("n") + strength)).alias("share"),
+                       F.lit(strength).alias("strength"))
 
 
 def site_quality(docs: DataFrame, weights: np.ndarray, threshold: float = 0.5) -> DataFrame:
     """Judge documents by text and site.
 
-    ``docs`` holds doc_id, text, host and path; null hosts and paths are groups
-    of their own. Returns doc_id, text_bad (from the text alone), site_bad (the
-    path's share), bad (both combined) and keep (bad under ``threshold``). Null
+    ``docs`` holds doc_id, text, host and path; null and empty hosts and paths
+    count as one. Repeated rows are documents of their own. Returns doc_id, text_bad (from the text alone), site_bad (the
+    share of the path's other documents), bad (both combined) and keep (bad under ``threshold``). Null
     and empty texts are judged by their style: no words.
     """
     @F.arrow_udf(T.DoubleType())
@@ -119,16 +120,25 @@ def site_quality(docs: DataFrame, weights: np.ndarray, threshold: float = 0.5) -
                               F.coalesce("path", F.lit("")).alias("path"), judge("text").alias("bad")), f"{work}/text")
     overall = min(max(rows.agg(F.avg("bad")).first()[0] or 0.5, 1e-6), 1 - 1e-6)
     sums = stored(rows.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("bad").alias("bad")), f"{work}/sums")
-    hosts = shrunk_shares(sums.groupBy("host").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")),
-                          ["host"], F.lit(overall)).withColumnRenamed("share", "host_share")
-    paths = stored(shrunk_shares(sums.join(hosts, "host"), ["host", "path"], F.col("host_share")), f"{work}/paths")
+    host_sums = sums.groupBy("host").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    hosts = stored(host_sums.join(shrunk_shares(host_sums, ["host"], F.lit(overall)), "host").select(
+        "host", F.struct("n", "bad", "share", "strength").alias("of_host")), f"{work}/hosts")
+    known = sums.join(hosts, "host")
+    paths = stored(known.join(shrunk_shares(known, ["host", "path"], F.col("of_host.share")), ["host", "path"]).select(
+        "host", "path", "of_host", F.struct("n", "bad", "strength").alias("of_path")), f"{work}/paths")
+
+    def of_others(group: str, prior):
+        """The group's share without the document itself, whose own evidence counts once."""
+        n, bad, strength = (F.col(f"{group}.{x}") for x in ("n", "bad", "strength"))
+        return (F.greatest(bad - F.col("bad"), F.lit(0.0)) + strength * prior) / (n - 1 + strength)
 
     def odds(p):
         p = F.least(F.greatest(p, F.lit(1e-9)), F.lit(1 - 1e-9))
         return p / (1 - p)
 
     joint = odds(F.col("bad")) * odds(F.col("share")) / odds(F.lit(overall))
-    judged = rows.join(paths, ["host", "path"]).select(
+    judged = rows.join(paths, ["host", "path"]).withColumn(
+        "share", of_others("of_path", of_others("of_host", F.lit(overall)))).select(
         "doc_id", F.col("bad").alias("text_bad"), F.col("share").alias("site_bad"), (joint / (1 + joint)).alias("bad"))
     return judged.withColumn("keep", F.col("bad") < threshold)
 
