@@ -119,6 +119,20 @@ def test_edit_distance():
     assert lines.edit_distance("kitten", "sitting") == 3 and lines.edit_distance("", "ab") == 2
 
 
+def test_columns_agree_as_texts_do(spark):
+    """Compared by Spark itself, pairs just inside and just outside the limit come out the same; all are made up."""
+    rng, pairs = random.Random(5), [("", ""), ("é", "e"), ("a" * 10, "a" * 8), ("a" * 10, "a" * 7), ("ab cd", "ab ce")]
+    for _ in range(300):
+        line = [rng.choice("abcé ") for _ in range(rng.choice([5, 20, 100]))]
+        other = [rng.choice("abcé ") if rng.random() < 0.28 else letter for letter in line]
+        pairs.append(("".join(line), "".join(other)[rng.randrange(3):]))
+    table = spark.createDataFrame(pairs, "a string, b string")
+    found = table.select("a", "b", lines.agree("a", "b", 0.8).alias("same"))
+    assert "Python" not in found._jdf.queryExecution().toString()
+    assert [r["same"] for r in found.collect()] == [lines.similar_lines(a, b, 0.8) for a, b in pairs]
+    assert {r["same"] for r in found.collect()} == {True, False}
+
+
 def test_repeated_passages(odd_docs):
     kept = by_id(passages.remove_repeated_passages(odd_docs, n=13), "n_words", "n_removed", "kept")
     assert kept[50] == (60, 60, "") and kept[1][1] == 0 and kept[51][1] == 54
