@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from forumlens.llm import (classlm, decontaminate, jaccard, language, lines, mixing, neighbours,
@@ -98,6 +99,20 @@ def test_lightly_edited_lines_are_found_as_by_brute_force(spark):
     assert removed <= repeated and len(removed) >= 0.99 * len(repeated) > 200
 
 
+def test_lines_with_a_common_phrase_elsewhere_are_not_compared(spark):
+    """The made-up lines share one phrase, at the start of some and at the end of the others."""
+    phrase, rows = "one phrase that all of these lines have in common", []
+    for i in range(12):
+        other = text(2000 + i, 30)
+        rows.append((i, f"{phrase} {other}" if i % 2 else f"{other} {phrase}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    firsts = lines._line_table(docs).select(F.col("print").alias("id"), "doc_id", "line")
+    runs = lines._line_runs(docs, firsts).coalesce(1).sortWithinPartitions("run", "id", "place")
+    number = {r["id"]: r["doc_id"] for r in firsts.collect()}
+    pairs = {(number[r["a"]], number[r["b"]]) for r in lines._neighbours(runs, 0.8).where("b is not null").collect()}
+    assert pairs and all(a % 2 == b % 2 for a, b in pairs)
+
+
 def test_crowded_blocks_and_clashing_columns(spark):
     """Hundreds of variants of one made-up line, in a table that uses likely helper names."""
     base = text(77, 60).split()
