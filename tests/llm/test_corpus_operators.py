@@ -62,6 +62,19 @@ def test_large_group_of_near_copies_is_one_component(spark):
     assert set(found.values()) == {(10,)}
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 40, 300, 5000):
+        a = rng.integers(0, 1 << 63, size, np.uint64)
+        for kept in (0, size // 2, size):
+            b = np.concatenate([a[:kept], rng.integers(0, 1 << 63, size // 3, np.uint64)])
+            differ = (jaccard.parities(a) ^ jaccard.parities(b)).view(np.uint64)
+            bits = int(np.bitwise_count(differ).sum())
+            apart = len(np.setxor1d(a, b))
+            assert bits <= apart and bits % 2 == apart % 2
+            assert apart > 100 or bits >= 0.7 * apart
+
+
 def test_repeated_lines(odd_docs, spark):
     shared = text(300, 40)
     rows = [(1, f"{shared}.\nfirst body text stands here alone"),
