@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,31 @@ def misra_gries(df: DataFrame, col: str, k: int) -> DataFrame:
     return df.select(col).mapInPandas(summarize, "term string, count long")
 
 
+def minhash_buckets(sets: DataFrame, key: str, words: str, bands: int, rows: int) -> DataFrame:
+    """(key, size, bucket): the ``bands`` buckets of each key's array of distinct words.
+
+    Two sets share a band's bucket if ``rows`` MinHash values agree, so with probability
+    ``similarity ** rows``. Sets without words have no bucket.
+    """
+    factors = np.random.default_rng(20230511).integers(1, 1 << 63, (2, bands, rows), dtype=np.uint64) * 2 + 1
+
+    def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, hashes = batch.columns
+            sizes = hashes.value_lengths()
+            first = np.cumsum(sizes.to_numpy()) - sizes.to_numpy()
+            values = hashes.flatten().to_numpy().view(np.uint64)
+            for band in range(bands if len(keys) else 0):
+                bucket = np.full(len(keys), band, np.uint64)
+                for order, weight in factors[:, band].T:
+                    bucket += np.minimum.reduceat(values * order, first) * weight
+                yield pa.RecordBatch.from_arrays([keys, sizes, pa.array(bucket.view(np.int64))],
+                                                 [key, "size", "bucket"])
+
+    hashed = sets.where(F.size(words) > 0).select(key, F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
+    return hashed.mapInArrow(buckets, f"{key} {sets.schema[key].dataType.simpleString()}, size int, bucket long")
+
+
 def minhash_signatures(sets: DataFrame, key: str, words: str, n_hashes: int) -> DataFrame:
     """(key, sig): ``n_hashes`` MinHash values of each key's array of distinct words.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forumlens.functions.text import tokens, without_stop_words
 from forumlens.operators import landings as L
 from forumlens.operators.components import connected_components, stored
-from forumlens.operators.sketches import band_keys, jaccard, minhash_signatures, misra_gries
+from forumlens.operators.sketches import band_keys, jaccard, minhash_buckets, minhash_signatures, misra_gries
 from forumlens.session import new_work_dir
 from forumlens.sources.tables import comment_nodes
 
@@ -72,59 +72,66 @@ def approx_top_terms(spark: SparkSession, data_dir: str, support: float = 0.002,
     return merged.where(F.col("est_count") >= F.lit(support * total))
 
 
+def _distinct_sets(latest: DataFrame, min_words: int, work: str) -> tuple[DataFrame, DataFrame]:
+    """The word sets of comments: (comment_id, print) per comment, and each distinct set once as
+    (id, print, words, first, n), with its smallest comment_id and the number of its comments."""
+    words = F.array_sort(F.array_distinct(tokens("body")))
+    sets = stored(latest.where(~F.col("body").isin(GONE)).select("comment_id", words.alias("words")).where(
+        F.size("words") >= min_words).withColumn("print", F.unhex(F.sha2(F.array_join("words", " "), 256))),
+        f"{work}/sets")
+    nodes = stored(sets.groupBy("print").agg(F.first("words").alias("words"), F.min("comment_id").alias("first"),
+                                             F.count(F.lit(1)).alias("n"))
+                   .withColumn("id", F.monotonically_increasing_id()), f"{work}/nodes")
+    return sets.select("comment_id", "print"), nodes
+
+
+def _shared_buckets(nodes: DataFrame, bands: int, rows: int, work: str) -> DataFrame:
+    """(id, size, bucket) of the MinHash buckets that hold more than one set.
+
+    Most buckets hold one, so only their numbers are counted before the rest is written.
+    """
+    keyed = minhash_buckets(nodes, "id", "words", bands, rows)
+    repeated = stored(keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"),
+                      f"{work}/repeated")
+    return stored(keyed.join(repeated, "bucket", "left_semi").select("id", "size", "bucket"), f"{work}/buckets")
+
+
+def _similar(nodes: DataFrame, pairs: DataFrame, threshold: float, folder: str) -> DataFrame:
+    """(a, b, jaccard) of the pairs (id, size, other, other_size) whose word sets are similar enough.
+
+    Sizes rule out most pairs of unlike sets, and only sets that stand in a pair are read for the rest.
+    """
+    pairs = stored(pairs.where(F.least("size", "other_size") >= threshold * F.greatest("size", "other_size")).select(
+        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), f"{folder}-pairs")
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"{folder}-ids")
+    texts = stored(nodes.select("id", "words").join(paired, "id", "left_semi"), f"{folder}-words")
+    return stored(pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b").select(
+        "a", "b", jaccard(F.col("left"), F.col("right")).alias("jaccard")).where(F.col("jaccard") >= threshold), folder)
+
+
 def near_duplicate_comments(spark: SparkSession, data_dir: str, threshold: float = 0.8,
-                            bands: int = 10, rows: int = 5, min_words: int = 5) -> DataFrame:
+                            bands: int = 36, rows: int = 10, min_words: int = 5) -> DataFrame:
     """Pairs of comments whose word sets have Jaccard similarity >= ``threshold``.
 
-    Comments with identical word sets are grouped first (by a 96-bit hash of
-    the sorted set, checked word for word), so copies are paired by an
-    equi-join and never enter the LSH step. Each distinct set gets banded
-    MinHash signatures (``bands`` x ``rows``): two sets at similarity s share a
-    band with probability 1 - (1 - s^rows)^bands, 0.98 at s = 0.8 and 0.9997
-    at s = 0.95 for the defaults. Only set ids travel through the banding
-    joins; every candidate pair is checked with its exact Jaccard, so no pair
-    below the threshold is reported.
+    Comments with identical word sets count as one set, so copies never enter the
+    MinHash step. Two sets at similarity s share one of ``bands`` buckets of ``rows``
+    MinHash values with probability 1 - (1 - s^rows)^bands: 0.98 at s = 0.8 and more
+    than 0.9999 at s = 0.9 for the defaults, but 0.0002 at s = 0.3, which unrelated
+    comments reach by their common words. Every pair found is checked with its exact
+    Jaccard, so no pair below the threshold is reported.
     """
-    latest = _latest_bodies(spark, data_dir, ["body"])
-    kept = latest.where(F.col("body").isNotNull() & ~F.col("body").isin(GONE))
-    sets = kept.select("comment_id", F.array_sort(F.array_distinct(tokens("body"))).alias("words"))
-    joined = F.array_join("words", " ")
-    sets = sets.where(F.size("words") >= min_words).select(
-        "comment_id", "words", F.xxhash64(joined).alias("h1"), F.hash(joined).alias("h2"))
     work = new_work_dir(spark, "near_duplicates")
-    sets.write.parquet(f"{work}/sets")
-    sets = spark.read.parquet(f"{work}/sets")
-    sid = ["h1", "h2"]
-
-    a, b = sets.alias("a"), sets.alias("b")
-    same = a.join(b, (F.col("a.h1") == F.col("b.h1")) & (F.col("a.h2") == F.col("b.h2"))
-                  & (F.col("a.words") == F.col("b.words"))
-                  & (F.col("a.comment_id") < F.col("b.comment_id"))).select(
-        F.col("a.comment_id").alias("comment_a"), F.col("b.comment_id").alias("comment_b"),
-        F.lit(1.0).alias("jaccard"))
-
-    distinct_sets = sets.dropDuplicates(sid).select(*sid, "words")
-    distinct_sets.write.parquet(f"{work}/distinct_sets")
-    distinct_sets = spark.read.parquet(f"{work}/distinct_sets")
-    signatures = minhash_signatures(distinct_sets.withColumn("sid", F.struct(*sid)), "sid",
-                                    "words", bands * rows)
-    keyed = signatures.select("sid", F.explode(band_keys("sig", bands, rows)).alias("bk")).select(
-        "sid", "bk.band", "bk.key")
-    ka, kb = keyed.alias("ka"), keyed.alias("kb")
-    cand = (ka.join(kb, (F.col("ka.band") == F.col("kb.band")) & (F.col("ka.key") == F.col("kb.key"))
-                    & (F.col("ka.sid") < F.col("kb.sid")))
-            .select(F.col("ka.sid").alias("sa"), F.col("kb.sid").alias("sb")).distinct())
-    words_a = distinct_sets.select(F.struct(*sid).alias("sa"), F.col("words").alias("wa"))
-    words_b = distinct_sets.select(F.struct(*sid).alias("sb"), F.col("words").alias("wb"))
-    close = (cand.join(words_a, "sa").join(words_b, "sb")
-             .withColumn("jaccard", jaccard(F.col("wa"), F.col("wb")))
-             .where(F.col("jaccard") >= threshold).select("sa", "sb", "jaccard"))
-    members_a = sets.select(F.struct(*sid).alias("sa"), F.col("comment_id").alias("ca"))
-    members_b = sets.select(F.struct(*sid).alias("sb"), F.col("comment_id").alias("cb"))
-    cross = close.join(members_a, "sa").join(members_b, "sb").select(
-        F.least("ca", "cb").alias("comment_a"), F.greatest("ca", "cb").alias("comment_b"),
-        "jaccard")
-    return same.unionByName(cross)
+    comments, nodes = _distinct_sets(_latest_bodies(spark, data_dir, ["body"]), min_words, work)
+    keyed = _shared_buckets(nodes, bands, rows, work)
+    near = keyed.join(keyed.toDF("other", "other_size", "bucket"), "bucket").where("id < other")
+    prints = nodes.select("id", "print")
+    close = _similar(nodes, near, threshold, f"{work}/close").join(prints.toDF("a", "print_a"), "a").join(
+        prints.toDF("b", "print_b"), "b")
+    left, right = comments.toDF("comment_a", "print_a"), comments.toDF("comment_b", "print_b")
+    same = left.join(right, F.col("print_a") == F.col("print_b")).where("comment_a < comment_b").select(
+        "comment_a", "comment_b", F.lit(1.0).alias("jaccard"))
+    return same.union(close.join(left, "print_a").join(right, "print_b").select(
+        F.least("comment_a", "comment_b"), F.greatest("comment_a", "comment_b"), "jaccard"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.8, bands: int = 10,

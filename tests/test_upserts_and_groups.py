@@ -1,5 +1,6 @@
 """State tables merged batch by batch, comment groups, and reports that read no comment text."""
 
+import inspect
 import itertools
 import re
 from collections import Counter
@@ -7,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from forumlens.operators.sketches import minhash_buckets
 from forumlens.plans import comments, landing, sketches, state
 from forumlens.session import new_work_dir
 from forumlens.sources.collections import Store
@@ -69,3 +71,18 @@ def test_small_groups_written_from_one_template(spark, sf0001, tmp_path):
 def test_counting_reports_read_no_comment_text(spark, sf0001, report):
     plan = report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in plan and "body" not in plan
+
+
+def test_unlike_sets_seldom_share_a_bucket(spark):
+    """Made-up word sets: 3,000 that share 10 of their 20 words, and 300 copies with two words added or left out."""
+    defaults = inspect.signature(sketches.near_duplicate_comments).parameters
+    sets = [(i, [f"common{j}" for j in range(10)] + [f"own{i}-{j}" for j in range(10)]) for i in range(3000)]
+    sets += [(3000 + i, words[2:] if i % 2 else words + ["one", "more"]) for i, words in sets[:300]]
+    keyed = minhash_buckets(spark.createDataFrame(sets, "id long, words array<string>"), "id", "words",
+                            defaults["bands"].default, defaults["rows"].default)
+    pairs = {(r.id, r.other) for r in keyed.join(keyed.toDF("other", "n", "bucket"), "bucket").where(
+        "id < other").select("id", "other").distinct().collect()}
+    near = {(i, 3000 + i) for i in range(300)}
+    assert len(near & pairs) >= 0.98 * len(near)
+    # Similarity 1/3 for 5.4 million pairs: five values a bucket would compare over 200,000 of them.
+    assert len(pairs - near) < 10_000
