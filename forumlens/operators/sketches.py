@@ -65,27 +65,5 @@ def minhash_buckets(sets: DataFrame, key: str, words: str, bands: int, rows: int
     return hashed.mapInArrow(buckets, f"{key} {sets.schema[key].dataType.simpleString()}, size int, bucket long")
 
 
-def minhash_signatures(sets: DataFrame, key: str, words: str, n_hashes: int) -> DataFrame:
-    """(key, sig): ``n_hashes`` MinHash values of each key's array of distinct words.
-
-    One row per (key, word) computes every hash in a generated projection, and
-    a grouped ``min`` folds them per key; partial aggregation runs before the
-    shuffle, so only one signature per key and partition travels.
-    """
-    rows = sets.select(key, F.explode(words).alias("_w"))
-    hashed = rows.select(key, *[F.xxhash64("_w", F.lit(i)).alias(f"_h{i}")
-                                for i in range(n_hashes)])
-    mins = hashed.groupBy(key).agg(*[F.min(f"_h{i}").alias(f"_h{i}") for i in range(n_hashes)])
-    return mins.select(key, F.array(*[f"_h{i}" for i in range(n_hashes)]).alias("sig"))
-
-
-def band_keys(signature: str, bands: int, rows: int) -> F.Column:
-    """(band, key) structs: one hashed key per band of ``rows`` MinHash values."""
-    return F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*[F.col(signature)[b * rows + i] for i in range(rows)]).alias("key"))
-        for b in range(bands)])
-
-
 def jaccard(a: F.Column, b: F.Column) -> F.Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forumlens.functions.text import tokens, without_stop_words
 from forumlens.operators import landings as L
 from forumlens.operators.components import connected_components, stored
-from forumlens.operators.sketches import band_keys, jaccard, minhash_buckets, minhash_signatures, misra_gries
+from forumlens.operators.sketches import jaccard, minhash_buckets, misra_gries
 from forumlens.session import new_work_dir
 from forumlens.sources.tables import comment_nodes
 
@@ -134,13 +134,13 @@ def near_duplicate_comments(spark: SparkSession, data_dir: str, threshold: float
         F.least("comment_a", "comment_b"), F.greatest("comment_a", "comment_b"), "jaccard"))
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.8, bands: int = 10,
-                          rows: int = 5, min_words: int = 5, leaders: int = 8) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.8, bands: int = 36,
+                          rows: int = 10, min_words: int = 5, leaders: int = 8) -> DataFrame:
     """One row per comment with its group of nearly equal word sets.
 
     Comments with equal sets are one node, however often a text was copied.
-    Nodes that share a MinHash band are first compared with up to ``leaders``
-    nodes of that band's bucket, which joins most of a large group. Those of a
+    Nodes that share a MinHash bucket are first compared with up to ``leaders``
+    nodes of that bucket, which joins most of a large group. Those of a
     bucket that are still apart are then compared with each other, so that many
     small groups with much text in common are found as well. Every link is
     checked exactly. ``group_id`` is the group's smallest comment_id.
@@ -148,36 +148,21 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float =
     comments = comment_nodes(spark, data_dir).where(F.col("kind") == "comment")
     latest = L.latest_by(comments, ["comment_id"], [L.newest_first("fetched_at"), L.newest_first("landed_at"),
                                                     F.col("feed")], ["body"], largest=False)
-    words = F.array_sort(F.array_distinct(tokens("body")))
-    sets = latest.where(~F.col("body").isin(GONE)).select("comment_id", words.alias("words")).where(
-        F.size("words") >= min_words).withColumn("print", F.sha2(F.array_join("words", " "), 256))
     work = new_work_dir(spark, "near_duplicate_groups")
-    sets = stored(sets, f"{work}/sets")
-    nodes = stored(sets.groupBy("print").agg(F.min("comment_id").alias("id"), F.first("words").alias("words"),
-                                             F.count(F.lit(1)).alias("n")), f"{work}/nodes")
-
-    signatures = minhash_signatures(nodes, "id", "words", bands * rows)
-    keyed = stored(signatures.select("id", F.inline(band_keys("sig", bands, rows))).join(
-        nodes.select("id", F.size("words").alias("size")), "id"), f"{work}/bands")
-    texts = nodes.select("id", "words")
-
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        return stored(pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b").where(
-            jaccard(F.col("left"), F.col("right")) >= threshold).select("a", "b"), f"{work}/{name}")
-
-    seat = F.pmod(F.xxhash64("id", "band"), F.lit(leaders))
-    heads = keyed.groupBy("band", "key", seat.alias("seat")).agg(F.min("id").alias("other"))
-    led = links(keyed.join(heads, ["band", "key"]).where(F.col("id") != F.col("other")), "led")
+    comments, nodes = _distinct_sets(latest, min_words, work)
+    keyed = _shared_buckets(nodes, bands, rows, work)
+
+    seat = F.pmod(F.xxhash64("id", "bucket"), F.lit(leaders))
+    heads = keyed.groupBy("bucket", seat.alias("seat")).agg(F.min(F.struct("id", "size")).alias("head")).select(
+        "bucket", F.col("head.id").alias("other"), F.col("head.size").alias("other_size"))
+    led = _similar(nodes, keyed.join(heads, "bucket").where("id != other"), threshold, f"{work}/led").select("a", "b")
     parts = stored(keyed.join(connected_components(spark, led), "id", "left").select(
-        "band", "key", "id", "size", F.coalesce("component", "id").alias("part")), f"{work}/parts")
-    others = parts.toDF("band", "key", "other", "other_size", "other_part")
-    apart = parts.join(others, ["band", "key"]).where(
-        (F.col("id") < F.col("other")) & (F.col("part") != F.col("other_part"))
-        & (F.least("size", "other_size") >= threshold * F.greatest("size", "other_size")))
-    groups = connected_components(spark, led.union(links(apart, "rest")))
-    named = stored(nodes.join(groups, "id", "left").select(
-        "print", "n", F.coalesce("component", "id").alias("group_id")), f"{work}/named")
-    sizes = named.groupBy("group_id").agg(F.sum("n").alias("group_size"))
-    return sets.select("comment_id", "print").join(named.join(sizes, "group_id"), "print").select(
-        "comment_id", "group_id", "group_size")
+        "bucket", "id", "size", F.coalesce("component", "id").alias("part")), f"{work}/parts")
+    others = parts.toDF("bucket", "other", "other_size", "other_part")
+    apart = parts.join(others, "bucket").where("id < other and part != other_part")
+    groups = connected_components(spark, led.union(
+        _similar(nodes, apart, threshold, f"{work}/rest").select("a", "b")))
+    named = stored(nodes.drop("words").join(groups, "id", "left").select(
+        "print", "first", "n", F.coalesce("component", "id").alias("part")), f"{work}/named")
+    sizes = named.groupBy("part").agg(F.min("first").alias("group_id"), F.sum("n").alias("group_size"))
+    return comments.join(named.join(sizes, "part"), "print").select("comment_id", "group_id", "group_size")
