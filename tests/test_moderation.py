@@ -114,3 +114,19 @@ def test_reposts_of_one_title_posted_very_often(spark):
     for r in found:
         near = [(t, s) for _, title, s, t in made if title == r.title and abs(t - r.created) <= week]
         assert r.n_communities == len({s for _, s in near}) and r.earliest == min(near)[0]
+
+
+def test_steps_of_influence_leave_the_replies_where_they_are(spark):
+    shares = spark.range(100).selectExpr("id % 10 sender", "id % 7 receiver", "0.01D share").repartition(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), "sender").persist()
+    shares.count()
+    known = spark.range(10).selectExpr("id author", "1D received")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = authors._received(shares, authors._received(shares, known))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+        shares.unpersist()
+    moved = [line for line in plan.splitlines() if "ENSURE_REQUIREMENTS" in line]
+    assert moved and not any("hashpartitioning(sender" in line for line in moved)
