@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from forumlens.llm import (classlm, decontaminate, jaccard, language, lines, mixing, neighbours,
+from forumlens.llm import (classlm, decontaminate, edits, jaccard, language, lines, mixing, neighbours,
                            passages, personal, quality)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, path string"
@@ -147,6 +147,18 @@ def test_edit_distance():
     assert lines.edit_distance("kitten", "sitting") == 3 and lines.edit_distance("", "ab") == 2
 
 
+def test_distances_of_many_pairs_at_once():
+    """Every limit below the distance fails and the distance itself does; the texts are random letters."""
+    rng, pairs = random.Random(6), [("", ""), ("", "abc"), ("abc", ""), ("a" * 64, "a" * 65), ("ab" * 400, "ba" * 400)]
+    for _ in range(600):
+        line = rng.choices("abc\u00e9 \U0001f600", k=rng.choice([1, 5, 63, 64, 65, 128, 129, 300]))
+        pairs.append(("".join(line), "".join(rng.choice(["", "x", "ab"]) if rng.random() < 0.2 else x for x in line)))
+    left, right = (pa.array(side) for side in zip(*pairs, strict=True))
+    distance = np.array([lines.edit_distance(a, b) for a, b in pairs])
+    assert edits.within_edits(left, right, distance).all()
+    assert not edits.within_edits(left, right, distance - 1).any()
+
+
 def test_columns_agree_as_texts_do(spark):
     """Compared by Spark itself, pairs just inside and just outside the limit come out the same; all are made up."""
     rng, pairs = random.Random(5), [("", ""), ("é", "e"), ("a" * 10, "a" * 8), ("a" * 10, "a" * 7), ("ab cd", "ab ce")]
