@@ -95,7 +95,7 @@ def fit_language_model(texts: pa.Array, languages: list[str], dimensions: int =
     truth = np.array([names.index(x) for x in languages])
     documents = []
     for rows, grams, owner in _subwords(texts):
-        ids = np.concatenate(grams)
+        ids = np.concatenate(grams).astype(np.uint16)  # all texts are held at once
         order = np.argsort(np.tile(owner, len(grams)), kind="stable")
         cuts = np.cumsum(np.bincount(owner, minlength=rows.stop - rows.start) * len(grams))
         documents += np.split(ids[order], cuts[:-1])

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -218,6 +219,18 @@ def test_languages(odd_docs):
     assert language.keep_identified(odd_docs, language.train_language_model(odd_docs.limit(0))).count() == 0
 
 
+def test_language_training_holds_two_bytes_for_each_part_of_a_word():
+    """There are three such parts to a letter; the texts are made up and long enough to outweigh all else."""
+    texts = pa.array([text(i, 8000, "en" if i % 2 else "de") for i in range(160)])
+    letters = sum(map(len, texts.to_pylist()))
+    tracemalloc.start()
+    try:
+        language.fit_language_model(texts, ["en" if i % 2 else "de" for i in range(160)], epochs=0)
+        assert tracemalloc.get_traced_memory()[1] < 9.5 * letters
+    finally:
+        tracemalloc.stop()
+
+
 def test_class_model_scores(odd_docs):
     docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     scores = by_id(classlm.score_texts(docs, docs), "n_tokens", "n_known", "base_score", "score")
