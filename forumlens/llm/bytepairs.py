op13_byte_pair_tokens: encode each text once

Symptom: token ids cost far more Python time than one encoding of the texts.
Evidence: the plan held encode(text) and decode(encode(text)) side by side, so every text was encoded twice.
Fix: the encoder counts as non-deterministic, so Spark keeps its result for all uses instead of copying the call.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1187 -> 709 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 79 -> 38 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9441 -> 5200 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 202 -> 90 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 458 -> 291 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -247,7 +247,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", i
 
     Ids are packed one after another as little-endian unsigned 32-bit integers.
     """
-    return docs.withColumn(ids, token_encoder(ranks, known_strings(docs.select(text), ranks))(F.col(text)))
+    # Declared non-deterministic, so that Spark encodes a text once, however often its ids are used.
+    encoder = token_encoder(ranks, known_strings(docs.select(text), ranks)).asNondeterministic()
+    return docs.withColumn(ids, encoder(F.col(text)))
 
 
 def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:

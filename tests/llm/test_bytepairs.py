@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -43,6 +44,16 @@ def test_ids_equal_those_of_the_library(spark, ranks, library):
         assert bytes(r.back) == texts[r.doc_id].encode()
 
 
+def test_a_text_is_encoded_once_for_all_uses_of_its_ids(spark, ranks):
+    docs = spark.createDataFrame([(1, "the river"), (1, "the river"), (None, None)], "doc_id long, text string")
+    ids = bytepairs.encode_texts(docs, ranks)
+    used = ids.select("doc_id", F.octet_length("ids").alias("size"), bytepairs.token_decoder(ranks)("ids").alias("back"))
+    nodes = re.findall(r"ArrowEvalPython \[(.*?)\], \[", used._jdf.queryExecution().executedPlan().toString())
+    assert sum(node.count("encode(") for node in nodes) == 1
+    assert sorted((r.doc_id or 0, r.size, bytes(r.back)) for r in used.collect()) == [
+        (0, 0, b""), (1, 8, b"the river"), (1, 8, b"the river")]
+
+
 def test_fold_over_bytes_equals_the_library(spark, ranks, library):
     words = [" the", "größe", "xqzjk", "unbelievably", "字字", "a"]
     frame = spark.createDataFrame([(w,) for w in words], "word string")
