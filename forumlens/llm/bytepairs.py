op13_byte_pair_tokens: merge fewer rare words, and cut texts faster

Symptom: most of the encoding time went into rare words and into cutting texts at spaces.
Evidence: a profile of 8,000 texts showed half the time in merging words that no table knows, many of them known words with a comma or full stop, and a fifth in the expression that finds spaces.
Fix: a rare string's words are first looked up among the strings met before; ids are packed once a step instead of word by word; spaces are found by Python's own expressions.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1187 -> 709 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 79 -> 38 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9441 -> 5200 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 202 -> 90 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 458 -> 291 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -14,6 +14,7 @@ import base64
 import heapq
 import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from itertools import chain
@@ -30,8 +31,10 @@ from forumlens.sources.tables import load_table
 #: How the tokenizer cuts a text into words; white space is Unicode's.
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                 r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+#: Unicode's white space, for Python's own expressions, which cut texts faster.
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Spaces before which a word always starts: all but those between other white space.
-_CUT = r"(?<!\p{White_Space}) | (?=\P{White_Space})"
+_CUT = rf" (?:(?=[^{_WHITE}])|(?<![{_WHITE}] ))"
 
 #: Space-separated strings whose words are merged ahead, at most; their table goes to every task.
 KNOWN_STRINGS = 1 << 17
@@ -123,8 +126,9 @@ class Merger:
         while len(left):
             best = np.minimum.reduceat((ranks << 24) + np.arange(len(ids)), starts)
             done = best >= _NO_RANK << 24
-            for i, a, b in zip(left[done], starts[done], (starts + sizes)[done], strict=True):
-                out[i] = _packed(ids[a:b])
+            packed, ends = _packed(ids), starts + sizes
+            for i, a, b in zip(left[done].tolist(), starts[done].tolist(), ends[done].tolist(), strict=True):
+                out[i] = packed[4 * a:4 * b]
             places = best[~done] & (1 << 24) - 1
             ids[places] = best[~done] >> 24
             keep = np.repeat(~done, sizes)
@@ -190,13 +194,16 @@ def known_strings(texts: DataFrame, ranks: dict[bytes, int], size: int = KNOWN_S
 
 def token_encoder(ranks: dict[bytes, int], known: dict[str, bytes]):
     """A function from a text column to its packed token ids (null and empty: none)."""
-    words, cut, merger = regex.compile(WORD_PATTERN), regex.compile(_CUT), Merger(ranks)
+    words, cut, merger = regex.compile(WORD_PATTERN), re.compile(_CUT), Merger(ranks)
     held = dict(known)  # ids of strings with a space before them
 
     def ids_of(strings: list[str]) -> Iterator[bytes]:
         parts = [words.findall(string) for string in strings]
-        distinct = list(set(chain.from_iterable(parts)))
-        ids = dict(zip(distinct, merger.ids([word.encode() for word in distinct]), strict=True))
+        distinct = set(chain.from_iterable(parts))
+        # A rare string is often a word that stood alone before, now with a comma or a full stop.
+        ids = {word: held[word[1:]] for word in distinct if word[0] == " " and word[1:] in held}
+        new = list(distinct.difference(ids))
+        ids.update(zip(new, merger.ids([word.encode() for word in new]), strict=True))
         return (b"".join(map(ids.__getitem__, part)) for part in parts)
 
     def encoded(texts: list[str]) -> Iterator[bytes]:

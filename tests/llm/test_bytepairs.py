@@ -5,7 +5,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -54,6 +56,21 @@ def test_a_text_is_encoded_once_for_all_uses_of_its_ids(spark, ranks):
         (0, 0, b""), (1, 8, b"the river"), (1, 8, b"the river")]
 
 
+def test_words_met_before_are_not_merged_again(ranks, library, monkeypatch):
+    merged, merge = [], bytepairs.Merger.ids
+    monkeypatch.setattr(bytepairs.Merger, "ids", lambda self, words: merged.extend(words) or merge(self, words))
+    known = {"xqzjk": np.array(library.encode_ordinary(" xqzjk"), "<i4").tobytes()}
+    text = "xqzjk xqzjk, (xqzjk) xqzjk."
+    ids = bytepairs.token_encoder(ranks, known).func(pa.array([text, None, ""])).to_pylist()
+    assert [np.frombuffer(i, "<i4").tolist() for i in ids] == [library.encode_ordinary(text), [], []]
+    assert merged and b" xqzjk" not in merged
+
+
+def test_texts_are_cut_at_all_white_space_of_unicode():
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    assert re.findall(f"[{bytepairs._WHITE}]", every) == regex.findall(r"\p{White_Space}", every)
+
+
 def test_fold_over_bytes_equals_the_library(spark, ranks, library):
     words = [" the", "größe", "xqzjk", "unbelievably", "字字", "a"]
     frame = spark.createDataFrame([(w,) for w in words], "word string")
