op2_nearest_neighbours: compare each leaf with many queries at once

Symptom: the search took nearly all the CPU time, about 3 ms for each query and block of vectors.
Evidence: a profile showed it in copying leaves out of the index and sorting their scores, once more for every query.
Fix: queries are searched side by side; each still takes the tree's leaves in its own order and stops by itself, but a leaf is multiplied with all queries whose turn it is, and only products that can still count are sorted. Those are computed one by one, so equal vectors tie and come in the order of their ids.
Effect: at 0.6 GB of input CPU 200 -> 196 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 8668 -> 1960 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 138 -> 33 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 167 -> 157 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -14,8 +14,6 @@ against blocks of all vectors, and each block has its own tree.
 
 from __future__ import annotations
 
-from math import exp
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,15 +25,17 @@ DIMENSIONS = 8
 CONFIDENCE = 0.98
 BLOCK_ROWS = 16384
 _LEAF = 64
+#: Queries that are searched side by side.
+TOGETHER = 128
 
 
-def chi_square_share(x: float) -> float:
+def chi_square_share(x: np.ndarray) -> np.ndarray:
     """Chi-square distribution function for ``DIMENSIONS`` (even) degrees of freedom."""
     term, total = 1.0, 1.0
     for i in range(1, DIMENSIONS // 2):
-        term *= x / 2 / i
-        total += term
-    return 1 - exp(-min(x / 2, 700.0)) * total
+        term = term * (x / 2 / i)
+        total = total + term
+    return 1 - np.exp(-np.minimum(x / 2, 700.0)) * total
 
 
 def _kd_leaves(points: np.ndarray) -> list[np.ndarray]:
@@ -77,30 +77,49 @@ class ProjectedIndex:
         self.ends = np.cumsum([len(rows) for rows in leaves])
         self.ids, self.vectors, self.k = ids[order], vectors[order], k
 
-    def search(self, query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(ids, inner products) of the k nearest found, nearest first, the query's own row left out."""
-        # The query is scaled to the common length, which changes no order.
-        scaled = query * np.sqrt(self.longest / (query ** 2).sum())
-        point = scaled @ self.axes[:-1]
-        gap = np.maximum(self.low - point, 0) + np.maximum(point - self.high, 0)
-        reach = (gap ** 2).sum(axis=1)
-        order = np.argsort(reach, kind="stable")
-        ids, scores, done, take = np.zeros(0, np.int64), np.zeros(0), 0, 4
-        while done < len(order):
-            leaves = order[done:done + take]
-            rows = np.concatenate([np.arange(self.ends[x - 1] if x else 0, self.ends[x]) for x in leaves])
-            rows = rows[self.ids[rows] != query_id]
-            ids = np.concatenate([ids, self.ids[rows]])
-            scores = np.concatenate([scores, self.vectors[rows] @ query])
-            best = np.lexsort((ids, -scores))[:self.k]
-            ids, scores = ids[best], scores[best]
+    def search(self, query_ids: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query numbers, ids, inner products) of the k nearest found for each query, nearest first.
+
+        A query's own row is left out. Each query takes the leaves in its own
+        order, and stops by itself; a leaf is compared at once with all queries
+        whose turn it is.
+        """
+        # Queries are scaled to the common length, which changes no order.
+        scale = np.sqrt(self.longest / (queries ** 2).sum(axis=1))
+        points = (queries * scale[:, None]) @ self.axes[:-1]
+        reach = np.zeros((len(queries), len(self.ends)))
+        for low, high, at in zip(self.low.T, self.high.T, points.T[:, :, None], strict=True):
+            reach += np.maximum(np.maximum(low - at, at - high), 0) ** 2
+        order = np.argsort(reach, axis=1, kind="stable")
+        asked, ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        last = np.full(len(queries), -np.inf)  # score of the k-th found
+        rounding = 1e-12 * np.sqrt((queries ** 2).sum(axis=1) * self.longest)
+        searching, done, take = np.arange(len(queries)), 0, 4
+        while len(searching) and done < len(self.ends):
+            turn = np.zeros(reach.shape, bool)
+            turn[searching[:, None], order[searching, done:done + take]] = True
+            found = [(asked, ids, scores)]
+            for leaf in np.flatnonzero(turn.any(axis=0)):
+                rows = slice(self.ends[leaf - 1] if leaf else 0, self.ends[leaf])
+                here = np.flatnonzero(turn[:, leaf])
+                products = queries[here] @ self.vectors[rows].T
+                near = products >= (last - rounding)[here, None]
+                query, row = np.nonzero(near & (self.ids[rows] != query_ids[here, None]))
+                # A matrix product rounds by a row's place. Computed one by one, equal vectors tie.
+                exact = np.einsum("ij,ij->i", queries[here[query]], self.vectors[rows][row])
+                found.append((here[query], self.ids[rows][row], exact))
+            asked, ids, scores = map(np.concatenate, zip(*found, strict=True))
+            best = np.lexsort((ids, -scores, asked))
+            rank = np.arange(len(best)) - np.searchsorted(asked[best], asked[best])
+            best, rank = best[rank < self.k], rank[rank < self.k]
+            asked, ids, scores = asked[best], ids[best], scores[best]
+            last[asked[rank == self.k - 1]] = scores[rank == self.k - 1]
             done, take = done + take, take * 2
-            if len(ids) == self.k and done < len(order):
-                last = scores[-1] * np.sqrt(self.longest / (query ** 2).sum())
-                distance = max(2 * self.longest - 2 * last, 1e-12)
-                if chi_square_share(reach[order[done]] / distance) >= CONFIDENCE:
-                    break
-        return ids, scores
+            if done < len(self.ends):
+                distance = np.maximum(2 * self.longest - 2 * (last * scale)[searching], 1e-12)
+                next_reach = reach[searching, order[searching, done]]
+                searching = searching[chi_square_share(next_reach / distance) < CONFIDENCE]
+        return asked, ids, scores
 
 
 def _by_vector(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -149,11 +168,11 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
                 wanted = np.frombuffer(row["query_ids"], np.int64)
                 index = ProjectedIndex(ids, np.frombuffer(row["all_vectors"]).reshape(len(ids), -1), k)
                 asked = np.frombuffer(row["query_vectors"]).reshape(len(wanted), -1)
-                found = [index.search(int(i), q) for i, q in zip(wanted, asked, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(wanted, [len(f[0]) for f in found])),
-                     pa.array(np.concatenate([f[0] for f in found])),
-                     pa.array(np.concatenate([f[1] for f in found]))], ["query_id", "vec_id", "score"])
+                for start in range(0, len(wanted), TOGETHER):
+                    part = wanted[start:start + TOGETHER]
+                    queries, found, scores = index.search(part, asked[start:start + TOGETHER])
+                    yield pa.RecordBatch.from_arrays([pa.array(part[queries]), pa.array(found), pa.array(scores)],
+                                                     ["query_id", "vec_id", "score"])
 
     pairs = _packed(vectors, vectors.count(), "all").crossJoin(_packed(queries, queries.count(), "query"))
     found = pairs.mapInArrow(search, "query_id long, vec_id long, score double")

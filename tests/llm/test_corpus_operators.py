@@ -261,6 +261,38 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_neighbours_of_many_queries_equal_those_of_each_alone():
+    """Vectors in tight groups, so that queries stop at different leaves; some rows and vectors come twice."""
+    rng = np.random.default_rng(2)
+    made = np.repeat(rng.normal(size=(40, 16)), 60, axis=0) + rng.normal(size=(2400, 16)) * 0.05
+    made[::7] = made[3]
+    ids = np.arange(2400) // 2 * 2
+    index = neighbours.ProjectedIndex(ids, made, 10)
+    wanted = np.arange(0, 2400, 9)
+    asked, found, scores = index.search(ids[wanted], made[wanted])
+    hits = 0
+    for at, row in enumerate(wanted):
+        own = asked == at
+        _, alone, same = index.search(ids[[row]], made[[row]])
+        assert found[own].tolist() == alone.tolist() and np.allclose(scores[own], same)
+        assert len(alone) == 10 and ids[row] not in alone
+        exact = np.sort((made @ made[row])[ids != ids[row]])[::-1][:10]
+        hits += np.isclose(scores[own], exact).sum()
+    assert hits / len(asked) >= 0.9
+
+
+def test_neighbours_with_equal_vectors_come_in_order_of_their_ids():
+    for seed in range(60):
+        rng = np.random.default_rng(seed)
+        made = rng.normal(size=(3000, 64))
+        made[rng.integers(0, 3000, 60)] = made[5]
+        equal = np.flatnonzero((made == made[5]).all(axis=1))
+        asked, found, _ = neighbours.ProjectedIndex(np.arange(3000), made, 20).search(np.arange(0, 3000, 50), made[::50])
+        copies = np.isin(found, equal)
+        asked, found = asked[copies], found[copies]
+        assert ((np.diff(found) > 0) | (np.diff(asked) > 0)).all()
+
+
 def test_disguised_personal_data():
     """All identifiers here are made up for the test."""
     cases = {"mail jo.doe [at] example [dot] com now": ("email", "jo.doe [at] example [dot] com"),
