@@ -68,15 +68,20 @@ def keep_current_landing(store: Store, table: str):
     rows of the stored one. So the feed-days it touches are settled anew from
     its rows and the stored ones, and written to their own partitions. A
     replayed micro-batch comes to the same rows.
+
+    Every use of a micro-batch reads its files again, with all columns. So its
+    newest landing of each feed-day is found first and written, one short row
+    each, and the files are read only once more, for the rows to keep.
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        touched = df.select(*L.FEED_DAY).distinct()
-        known = on_days_of(store.read(table), df).join(touched, L.FEED_DAY, "left_semi")
-        rows = L.current_landing(df.unionByName(known.select(*df.columns)))
-        # Partitions can't be read and overwritten in one job.
         folder = new_work_dir(df.sparkSession, f"{table}-batch")
-        snapshots.write_feed_days(store, table, stored(rows, folder))
+        newest = stored(L.current_landing_keys(df), f"{folder}/newest")
+        known = on_days_of(store.read(table), newest).join(newest, L.FEED_DAY, "left_semi")
+        current = L.current_landing_keys(newest.unionByName(known.select(*newest.columns)))
+        rows = L.current_landing(df.unionByName(known.select(*df.columns)), current)
+        # Partitions can't be read and overwritten in one job.
+        snapshots.write_feed_days(store, table, stored(rows, f"{folder}/rows"))
 
     return batch
 

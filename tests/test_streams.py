@@ -4,7 +4,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from forumlens import schemas
 from forumlens.session import new_work_dir
+from forumlens.sources import snapshots
 from forumlens.sources.collections import Store
 from forumlens.sources.tables import comment_nodes, listings
 from forumlens.streaming import ingest
@@ -62,6 +64,34 @@ def test_late_older_landing_never_replaces_a_newer_one(spark, sf0001):
     assert kept.exceptAll(expected).count() == 0 and expected.exceptAll(kept).count() == 0
 
 
+def test_a_micro_batch_is_read_twice_and_settles_split_landings(spark, sf0001):
+    """One landing in two micro-batches, with repeated rows, an older landing and rows without a feed."""
+    store = Store(spark, f"{new_work_dir(spark, 'stream_reads')}/db")
+    snapshots.create_snapshot_table(store, "posts", schemas.LISTINGS)
+    rows = listings(spark, sf0001).distinct()
+    feed, day, landed = rows.groupBy("feed", "snapshot_date").agg(F.max("landed_at")).orderBy("feed").first()
+    whole = rows.where((F.col("feed") == feed) & (F.col("snapshot_date") == day) & (F.col("landed_at") == landed))
+    older = whole.withColumn("fetched_at", F.col("fetched_at") - F.expr("INTERVAL 1 HOUR"))
+    first = F.xxhash64("id") % 2 == 0
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    settle = ingest.keep_current_landing(store, "posts")
+    for number, part in enumerate((whole.where(first), whole.where(~first))):
+        part = part.union(part).union(older).union(part.withColumn("feed", F.lit(None).cast("string")))
+        before, size = read.value, part.count()
+        settle(part.mapInArrow(counted, part.schema), number)
+        assert read.value - before == 2 * size
+    kept = store.read("posts")
+    expected = whole.select(*kept.columns)
+    assert expected.where(first).count() and expected.where(~first).count()
+    assert kept.exceptAll(expected).count() == 0 and expected.exceptAll(kept).count() == 0
+
+
 def test_incremental_load_reads_landed_csv(spark, sf0001):
     work = new_work_dir(spark, "stream_csv")
     store = Store(spark, f"{work}/db")
